@@ -11,7 +11,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll import config
-from tillroll.operators import profiling, reports, rfm, staging, star
+from tillroll.operators import (
+    baskets,
+    customers,
+    identity,
+    products,
+    profiling,
+    quality,
+    reports,
+    rfm,
+    sketches,
+    staging,
+    star,
+    trends,
+)
 from tillroll.sources import tables
 from tillroll.storage import layer_path, replace_table, source_tag
 
@@ -194,3 +207,235 @@ def segment_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 def returns_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Returns and cancellations per kind."""
     return reports.returns_summary(Inputs(spark, data_dir).returns())
+
+
+# -- customers ---------------------------------------------------------------
+
+
+def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retention of first-purchase-month cohorts."""
+    return customers.customer_cohort_retention(Inputs(spark, data_dir).purchases())
+
+
+def new_vs_returning_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New and returning customers per month."""
+    return customers.new_vs_returning_monthly(Inputs(spark, data_dir).purchases())
+
+
+def customer_order_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean and longest gaps between a repeat customer's orders."""
+    return customers.customer_order_gaps(Inputs(spark, data_dir).purchases())
+
+
+def net_revenue_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases netted against returns per customer."""
+    inp = Inputs(spark, data_dir)
+    return customers.net_revenue_by_customer(inp.purchases(), inp.returns())
+
+
+def customer_profile_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One wide profile row per scored customer."""
+    inp = Inputs(spark, data_dir)
+    return customers.customer_profile_wide(inp.dim_customer(), inp.purchases(), inp.returns())
+
+
+def first_purchase_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products bought in customers' first orders."""
+    return customers.first_purchase_products(Inputs(spark, data_dir).purchases())
+
+
+def pareto_customer_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue share of the top customer percentiles."""
+    return customers.pareto_customer_share(Inputs(spark, data_dir).dim_customer())
+
+
+def stratified_customer_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A repeatable ten-percent sample of customers per segment."""
+    return customers.stratified_customer_sample(Inputs(spark, data_dir).dim_customer())
+
+
+def top_customers_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten highest-revenue customers per primary country."""
+    return customers.top_customers_by_country(Inputs(spark, data_dir).dim_customer())
+
+
+def rfm_scores_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """RFM quintiles within each primary country."""
+    return customers.rfm_scores_by_country(rfm.customer_aggregates(Inputs(spark, data_dir).purchases()))
+
+
+def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer moves between segments from 2010-12-09 to 2011-12-09."""
+    return customers.segment_migration(Inputs(spark, data_dir).purchases())
+
+
+def monthly_rfm_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Segment sizes and revenue at every month end."""
+    return customers.monthly_rfm_snapshots(Inputs(spark, data_dir).purchases())
+
+
+# -- products and baskets ----------------------------------------------------
+
+
+def top_products_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten best-selling products per line country."""
+    return products.top_products_by_country(Inputs(spark, data_dir).purchases())
+
+
+def return_rate_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units returned against units sold per product."""
+    inp = Inputs(spark, data_dir)
+    return products.return_rate_by_product(inp.purchases(), inp.returns())
+
+
+def repeat_purchase_rate_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of a product's buyers who bought it again."""
+    return products.repeat_purchase_rate_by_product(Inputs(spark, data_dir).purchases())
+
+
+def product_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First and last sale, active and peak months per product."""
+    return products.product_lifecycle(Inputs(spark, data_dir).purchases())
+
+
+def slow_moving_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products with no sale in the 90 days before 2011-12-09."""
+    return products.slow_moving_products(Inputs(spark, data_dir).purchases())
+
+
+def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchase lines priced far from the product's median."""
+    return products.price_outliers(Inputs(spark, data_dir).purchases())
+
+
+def description_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stock codes sold under several descriptions."""
+    return products.description_variants(Inputs(spark, data_dir).raw())
+
+
+def segment_product_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five top products per current segment."""
+    return products.segment_product_mix(Inputs(spark, data_dir).export_sales())
+
+
+def basket_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invoices holding each frequent pair of products."""
+    return baskets.basket_pair_counts(Inputs(spark, data_dir).purchases())
+
+
+def association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product association rules with support, confidence and lift."""
+    return baskets.association_rules(Inputs(spark, data_dir).purchases())
+
+
+def basket_size_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typical invoice size and value per month."""
+    return baskets.basket_size_monthly(Inputs(spark, data_dir).purchases())
+
+
+def next_basket_recommendation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten product recommendations per customer."""
+    return baskets.next_basket_recommendation(Inputs(spark, data_dir).purchases())
+
+
+# -- data quality ------------------------------------------------------------
+
+
+def duplicate_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole-row copies in the raw table."""
+    return quality.duplicate_line_report(Inputs(spark, data_dir).raw())
+
+
+def customer_id_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer ids that are not plain digit strings."""
+    return quality.customer_id_anomalies(Inputs(spark, data_dir).raw())
+
+
+def invoice_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invoices whose lines disagree on customer, country or time."""
+    return quality.invoice_integrity(Inputs(spark, data_dir).raw())
+
+
+def country_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Country spellings differing only in case or spaces."""
+    return quality.country_variants(Inputs(spark, data_dir).raw())
+
+
+def cancellation_original_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each cancelled line with the purchase it most likely undoes."""
+    inp = Inputs(spark, data_dir)
+    return quality.cancellation_original_match(inp.returns(), inp.purchases())
+
+
+def customer_identity_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer id spellings grouped into accounts."""
+    return identity.customer_identity_components(Inputs(spark, data_dir).raw())
+
+
+# -- trends ------------------------------------------------------------------
+
+
+def monthly_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue with month-over-month change."""
+    return trends.monthly_revenue_trend(Inputs(spark, data_dir).purchases())
+
+
+def daily_revenue_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily revenue with a trailing seven-day mean."""
+    inp = Inputs(spark, data_dir)
+    return trends.daily_revenue_moving_average(inp.purchases(), inp.calendar())
+
+
+def weekday_hour_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per weekday and hour."""
+    return trends.weekday_hour_revenue(Inputs(spark, data_dir).purchases())
+
+
+def country_month_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue pivoted per line country."""
+    return trends.country_month_pivot(Inputs(spark, data_dir).purchases())
+
+
+def segment_country_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue cube over segment and primary country."""
+    return trends.segment_country_cube(Inputs(spark, data_dir).dim_customer())
+
+
+def rfm_code_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers and revenue in each of the 125 score cells."""
+    return trends.rfm_code_distribution(Inputs(spark, data_dir).dim_customer())
+
+
+def segment_rule_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The segment each score triple gets under the rules table."""
+    rules = rfm.rules_from_table(tables.segment_rules(spark, data_dir))
+    return trends.segment_rule_grid(spark, rules)
+
+
+def holiday_season_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekend and weekday revenue in and out of the holiday season."""
+    inp = Inputs(spark, data_dir)
+    return trends.holiday_season_revenue(inp.fact(), inp.calendar())
+
+
+# -- approximate -------------------------------------------------------------
+
+
+def approx_distinct_customers_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct customers and invoices per month."""
+    return sketches.approx_distinct_customers_monthly(Inputs(spark, data_dir).purchases())
+
+
+def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated price percentiles per product."""
+    return sketches.approx_price_quantiles(Inputs(spark, data_dir).purchases())
+
+
+def approx_rfm_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated RFM quintile boundaries."""
+    return sketches.approx_rfm_thresholds(rfm.customer_aggregates(Inputs(spark, data_dir).purchases()))
+
+
+def approx_heavy_hitter_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products with at least one percent of purchase lines."""
+    return sketches.approx_heavy_hitter_products(Inputs(spark, data_dir).purchases())
