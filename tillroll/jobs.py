@@ -8,12 +8,16 @@ warehouse root first (see ``tillroll.storage``) and return what was written.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll import config
 from tillroll.operators import (
     baskets,
     customers,
+    feed,
     identity,
     products,
     profiling,
@@ -25,7 +29,8 @@ from tillroll.operators import (
     star,
     trends,
 )
-from tillroll.sources import tables
+from tillroll.plans import exports, layers, merge
+from tillroll.sources import csv_upload, tables
 from tillroll.storage import layer_path, replace_table, source_tag
 
 
@@ -439,3 +444,83 @@ def approx_rfm_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_heavy_hitter_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products with at least one percent of purchase lines."""
     return sketches.approx_heavy_hitter_products(Inputs(spark, data_dir).purchases())
+
+
+# -- layers, uploads, exports and merges ---------------------------------------
+
+
+def refresh_all_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the raw, staging and analytics layers and count each table."""
+    inp = Inputs(spark, data_dir)
+    stored = layers.materialize_layers(spark, inp.raw(), inp.codes(), inp.prefix)
+    return layers.layer_row_counts(stored)
+
+
+def ingest_raw_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the uploaded CSV lines into the raw table, quarantining bad lines."""
+    inp = Inputs(spark, data_dir)
+    classified = csv_upload.classify_lines(tables.csv_lines(spark, data_dir))
+    replace_table(csv_upload.rejected_lines(classified), layer_path(spark, inp.prefix, config.RAW_LAYER, "csv_rejects"))
+    return inp.publish(csv_upload.accepted_records(classified), config.RAW_LAYER, "raw_upload")
+
+
+def ingest_reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected CSV lines per file and reason."""
+    classified = csv_upload.classify_lines(tables.csv_lines(spark, data_dir))
+    return csv_upload.reject_summary(csv_upload.rejected_lines(classified))
+
+
+def export_dashboard_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the three dashboard CSV extracts and report what was written."""
+    inp = Inputs(spark, data_dir)
+    dim = inp.publish(inp.dim_customer(), config.ANALYTICS_LAYER, "dim_customer")
+    sales = reports.export_sales(inp.fact(), dim)
+    out_dir = layer_path(spark, inp.prefix, "exports", "dashboard")
+    return exports.export_dashboard_extracts(spark, dim, sales, out_dir)
+
+
+def merge_line_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the feed into the raw table in overlapping batches, each event once."""
+    inp = Inputs(spark, data_dir)
+    path = layer_path(spark, inp.prefix, config.RAW_LAYER, "raw_with_events")
+    merge.start_target(spark, inp.raw(), path)
+    events = tables.line_events(spark, data_dir)
+    day = F.to_date("arrived_at")
+    bounds = events.agg(F.min(day).alias("lo"), F.max(day).alias("hi")).first()
+    if bounds.lo is not None:
+        span = (bounds.hi - bounds.lo).days
+        cut1 = bounds.lo + dt.timedelta(days=span // 2)
+        cut2 = bounds.lo + dt.timedelta(days=(3 * span) // 4)
+        batches = [
+            events.filter(day <= F.lit(cut2)),  # first batch
+            events.filter(day >= F.lit(cut1)),  # overlaps the first
+            events.filter(day >= F.lit(cut1)),  # a rerun of the second
+        ]
+        for batch in batches:
+            merge.merge_events(spark, batch, path)
+    return spark.read.parquet(path).select(*merge.MERGED_COLUMNS)
+
+
+def incremental_customer_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh the customer dimension after the feed's lines, rescoring everyone."""
+    inp = Inputs(spark, data_dir)
+    old_purchases = inp.purchases()
+    state_path = layer_path(spark, inp.prefix, config.ANALYTICS_LAYER, "customer_aggregates")
+    stored = replace_table(rfm.customer_aggregates(old_purchases), state_path)
+    new_purchases = merge.new_purchase_lines(tables.line_events(spark, data_dir), inp.codes())
+    refreshed = merge.refresh_customer_aggregates(stored, old_purchases, new_purchases)
+    # The refreshed state is written beside the old one, then becomes the state.
+    next_path = state_path + "_next"
+    refreshed = replace_table(refreshed, next_path)
+    refreshed = replace_table(refreshed, state_path)
+    return inp.publish(rfm.dim_customer_from_aggregates(refreshed), config.ANALYTICS_LAYER, "dim_customer")
+
+
+def late_event_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed lines that arrived more than a day after their order time."""
+    return feed.late_event_report(tables.line_events(spark, data_dir))
+
+
+def event_redelivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed deliveries, events and repeats per arrival day."""
+    return feed.event_redelivery_report(tables.line_events(spark, data_dir))
