@@ -31,7 +31,8 @@ from tillroll.operators import (
 )
 from tillroll.plans import exports, layers, merge
 from tillroll.sources import csv_upload, tables
-from tillroll.storage import layer_path, replace_table, source_tag
+from tillroll.storage import layer_path, replace_table, source_tag, state_path
+from tillroll.streaming import runner
 
 
 class Inputs:
@@ -524,3 +525,65 @@ def late_event_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def event_redelivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed deliveries, events and repeats per arrival day."""
     return feed.event_redelivery_report(tables.line_events(spark, data_dir))
+
+
+# -- live feed (Structured Streaming) ---------------------------------------------
+
+
+def _run_view(spark: SparkSession, data_dir: str, view) -> runner.ViewRunner:
+    feed_runner = runner.ViewRunner(spark, view, tables.table_path(data_dir, "line_events"))
+    feed_runner.run()
+    return feed_runner
+
+
+def stream_hourly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchase revenue per order hour, maintained from the feed."""
+    codes = Inputs(spark, data_dir).codes()
+    return _run_view(spark, data_dir, runner.hourly_revenue_view(codes)).results()
+
+
+def stream_sliding_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trailing 24-hour purchase revenue for every whole hour, maintained from the feed."""
+    codes = Inputs(spark, data_dir).codes()
+    return _run_view(spark, data_dir, runner.sliding_revenue_view(codes)).results()
+
+
+def stream_customer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers' shopping sessions, maintained from the feed."""
+    codes = Inputs(spark, data_dir).codes()
+    return _run_view(spark, data_dir, runner.customer_sessions_view(codes)).results()
+
+
+def stream_running_customer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running purchase totals per customer, maintained from the feed."""
+    codes = Inputs(spark, data_dir).codes()
+    return _run_view(spark, data_dir, runner.running_customer_totals_view(codes)).results()
+
+
+def stream_top_products_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five best-selling products of each order day, maintained from the feed."""
+    codes = Inputs(spark, data_dir).codes()
+    return _run_view(spark, data_dir, runner.top_products_daily_view(codes)).results()
+
+
+def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed events failing each cleaning rule per arrival hour."""
+    codes = Inputs(spark, data_dir).codes()
+    return _run_view(spark, data_dir, runner.quality_monitor_view(codes)).results()
+
+
+def stream_line_events_to_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed loaded into a raw table, each event once."""
+    return _run_view(spark, data_dir, runner.raw_loader_view()).events().select(*runner.EVENT_COLUMNS)
+
+
+def stream_revenue_with_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly feed revenue finalised after a two-hour lateness allowance."""
+    codes = Inputs(spark, data_dir).codes()
+    source = tables.table_path(data_dir, "line_events")
+    root = state_path(spark, "streams", runner.STATE_VERSION, "revenue_with_watermark", source_tag(source))
+    sink = f"{root}/result"
+    runner.watermarked_hourly_revenue(spark, source, codes, sink, f"{root}/checkpoint")
+    return spark.read.schema(
+        "window_start timestamp_ntz, window_end timestamp_ntz, lines bigint, revenue decimal(28,2)"
+    ).parquet(sink)
