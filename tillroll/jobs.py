@@ -19,6 +19,7 @@ from tillroll.operators import (
     customers,
     feed,
     identity,
+    models,
     products,
     profiling,
     quality,
@@ -587,3 +588,26 @@ def stream_revenue_with_watermark(spark: SparkSession, data_dir: str) -> DataFra
     return spark.read.schema(
         "window_start timestamp_ntz, window_end timestamp_ntz, lines bigint, revenue decimal(28,2)"
     ).parquet(sink)
+
+
+# -- models --------------------------------------------------------------------
+
+
+def churn_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn probability per customer after 2011-09-09."""
+    return models.churn_prediction(Inputs(spark, data_dir).purchases())
+
+
+def clv_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast revenue per customer for the 91 days after 2011-09-09."""
+    return models.clv_forecast(Inputs(spark, data_dir).purchases())
+
+
+def customer_kmeans_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """K-means clusters of customers on scaled RFM values."""
+    return models.customer_kmeans_segments(Inputs(spark, data_dir).dim_customer())
+
+
+def demand_forecast_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly unit forecasts of the 50 best-selling products."""
+    return models.demand_forecast_weekly(Inputs(spark, data_dir).purchases())
