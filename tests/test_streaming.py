@@ -32,11 +32,18 @@ def feed_files(spark, data_root):
     return events, paths
 
 
+_CLOCK = [1_000_000_000]
+
+
 def _feed_into(source_dir, paths):
-    for i, path in enumerate(paths):
-        for name in os.listdir(path):
+    """Drop the files into the watched folder in arrival order, with increasing times."""
+    for path in paths:
+        for name in sorted(os.listdir(path)):
             if name.endswith(".parquet"):
-                shutil.copy(os.path.join(path, name), os.path.join(source_dir, f"feed_{i:02d}_{name}"))
+                _CLOCK[0] += 10
+                target = os.path.join(source_dir, f"feed_{_CLOCK[0]}_{name}")
+                shutil.copy(os.path.join(path, name), target)
+                os.utime(target, (_CLOCK[0], _CLOCK[0]))
 
 
 VIEWS = {

@@ -20,6 +20,7 @@ from tillroll.functions.calendar import date_lit
 from tillroll.functions.exact import round_ratio
 from tillroll.operators.ranking import Ordering, exact_ntiles
 from tillroll.schemas import CUSTOMER_AGGREGATE_COLUMNS, DIM_CUSTOMER_COLUMNS
+from tillroll.storage import reliable_checkpoint
 
 Rule = tuple[int, str, int | None, int | None, int | None, int | None, int | None, int | None]
 
@@ -30,10 +31,20 @@ RFM_ORDERINGS = {
 }
 
 
+def greatest_value(df: DataFrame, keys: Sequence[str], value: str, alias: str) -> DataFrame:
+    """The greatest string ``value`` per ``keys`` (NULLs ignored).
+
+    A MAX over strings cannot use hash aggregation and would sort every input
+    row; the distinct (keys, value) pairs are hash-aggregated first, so only
+    those few pairs are sorted.
+    """
+    pairs = df.filter(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n"))
+    return pairs.groupBy(*keys).agg(F.max(value).alias(alias))
+
+
 def customer_invoice_totals(purchases: DataFrame, extra_keys: Sequence[str] = ()) -> DataFrame:
-    """Purchases summed per (customer, invoice): the first aggregation level."""
+    """Purchases summed per (customer, invoice): the first aggregation level (numeric only)."""
     return purchases.groupBy(*extra_keys, "customer_id", "invoice_id").agg(
-        F.max("country").alias("country"),
         F.min("invoice_date").alias("first_date"),
         F.max("invoice_date").alias("last_date"),
         F.count(F.lit(1)).alias("lines"),
@@ -42,10 +53,14 @@ def customer_invoice_totals(purchases: DataFrame, extra_keys: Sequence[str] = ()
     )
 
 
-def metrics_from_invoices(invoices: DataFrame, as_of: Column, extra_keys: Sequence[str] = ()) -> DataFrame:
-    """Per-customer metrics from (customer, invoice) totals; ``as_of`` may be a column."""
+def metrics_from_invoices(
+    invoices: DataFrame, countries: DataFrame, as_of: Column, extra_keys: Sequence[str] = ()
+) -> DataFrame:
+    """Per-customer metrics from (customer, invoice) totals and each customer's greatest country.
+
+    ``as_of`` may be a column (one per snapshot).
+    """
     agg = invoices.groupBy(*extra_keys, "customer_id").agg(
-        F.max("country").alias("primary_country"),
         F.min("first_date").alias("first_purchase_date"),
         F.max("last_date").alias("last_purchase_date"),
         F.count("invoice_id").alias("total_orders"),
@@ -53,6 +68,11 @@ def metrics_from_invoices(invoices: DataFrame, as_of: Column, extra_keys: Sequen
         F.sum("revenue").cast("decimal(28,2)").alias("total_revenue"),
         F.sum("lines").alias("_lines"),
     )
+    keys = [*extra_keys, "customer_id"]
+    # Both sides come from the same lines: rename the keys to keep the join unambiguous.
+    right = countries.select(*[F.col(k).alias(f"_c_{k}") for k in keys], "primary_country")
+    cond = [agg[k].eqNullSafe(right[f"_c_{k}"]) for k in keys]
+    agg = agg.join(right, cond, "left").drop(*[f"_c_{k}" for k in keys])
     return agg.select(
         *extra_keys,
         "customer_id",
@@ -74,7 +94,8 @@ def customer_aggregates(purchases: DataFrame, as_of: dt.date | str = config.AS_O
     The country is the greatest string, not the most frequent. Recency is
     counted to ``as_of`` and is negative for later purchases.
     """
-    return metrics_from_invoices(customer_invoice_totals(purchases), date_lit(as_of)).select(
+    countries = greatest_value(purchases, ["customer_id"], "country", "primary_country")
+    return metrics_from_invoices(customer_invoice_totals(purchases), countries, date_lit(as_of)).select(
         *CUSTOMER_AGGREGATE_COLUMNS
     )
 
@@ -90,6 +111,8 @@ def rfm_scores(
     Recency sorts descending with NULL first, frequency and revenue ascending,
     ties broken by customer id; scores are per group when ``group_cols`` is set.
     """
+    # The metrics feed both the ranking and the final join: materialise them once.
+    customers = reliable_checkpoint(customers)
     scores = exact_ntiles(
         customers,
         "customer_id",
@@ -180,10 +203,8 @@ def snapshot_dim_customers(
     row is then repeated once per snapshot it belongs to (an array filter and
     explode, no join), and the ranking runs per snapshot.
     """
-    daily = purchases.filter(F.col("invoice_date").isNotNull()).groupBy(
-        "customer_id", "invoice_id", "invoice_date"
-    ).agg(
-        F.max("country").alias("country"),
+    dated = purchases.filter(F.col("invoice_date").isNotNull())
+    daily = dated.groupBy("customer_id", "invoice_id", "invoice_date").agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum("quantity").alias("units"),
         F.sum("line_revenue").alias("revenue"),
@@ -193,13 +214,20 @@ def snapshot_dim_customers(
         "snapshot_date", F.explode(F.filter(dates, lambda d: d >= F.col("invoice_date")))
     )
     invoices = exploded.groupBy("snapshot_date", "customer_id", "invoice_id").agg(
-        F.max("country").alias("country"),
         F.min("invoice_date").alias("first_date"),
         F.max("invoice_date").alias("last_date"),
         F.sum("lines").alias("lines"),
         F.sum("units").alias("units"),
         F.sum("revenue").alias("revenue"),
     )
-    metrics = metrics_from_invoices(invoices, F.col("snapshot_date"), extra_keys=("snapshot_date",))
+    # Greatest country per customer and snapshot, from the customer's first day per country.
+    country_days = dated.filter(F.col("country").isNotNull()).groupBy("customer_id", "country").agg(
+        F.min("invoice_date").alias("since")
+    )
+    country_snaps = country_days.withColumn(
+        "snapshot_date", F.explode(F.filter(dates, lambda d: d >= F.col("since")))
+    )
+    countries = country_snaps.groupBy("snapshot_date", "customer_id").agg(F.max("country").alias("primary_country"))
+    metrics = metrics_from_invoices(invoices, countries, F.col("snapshot_date"), extra_keys=("snapshot_date",))
     scored = rfm_scores(metrics, group_cols=("snapshot_date",))
     return label_customers(scored, rules).select("snapshot_date", *DIM_CUSTOMER_COLUMNS)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tillroll import config
 from tillroll.functions.calendar import date_lit, day_of_week0
 from tillroll.functions.exact import round_ratio
+from tillroll.operators.rfm import greatest_value
 from tillroll.schemas import FACT_SALES_COLUMNS
 
 
@@ -53,7 +54,6 @@ def dim_product(purchases: DataFrame) -> DataFrame:
     plain count at the second level; the mean price is not weighted by units.
     """
     per_invoice = purchases.groupBy("stock_code", "invoice_id").agg(
-        F.max("product_description").alias("description"),
         F.count(F.lit(1)).alias("lines"),
         F.sum("quantity").alias("units"),
         F.sum("line_revenue").alias("revenue"),
@@ -61,13 +61,16 @@ def dim_product(purchases: DataFrame) -> DataFrame:
         F.count("unit_price").alias("price_count"),
     )
     per_code = per_invoice.groupBy("stock_code").agg(
-        F.max("description").alias("product_description"),
         F.count("invoice_id").alias("times_purchased"),
         F.sum("units").cast("bigint").alias("total_units_sold"),
         F.sum("revenue").cast("decimal(28,2)").alias("total_revenue"),
         F.sum("price_sum").alias("price_sum"),
         F.sum("price_count").alias("price_count"),
     )
+    descriptions = greatest_value(purchases, ["stock_code"], "product_description", "product_description")
+    # Both sides come from the same lines: rename the key to keep the join unambiguous.
+    descriptions = descriptions.withColumnRenamed("stock_code", "_code")
+    per_code = per_code.join(descriptions, per_code["stock_code"].eqNullSafe(descriptions["_code"]), "left").drop("_code")
     return per_code.select(
         "stock_code",
         "product_description",

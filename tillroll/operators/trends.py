@@ -108,8 +108,8 @@ def country_month_pivot(
         & (F.col("invoice_date") <= date_lit(end))
     ).withColumn("month_key", F.date_format(F.col("invoice_date"), "'m_'yyyy_MM"))
     pivoted = lines.groupBy("country").pivot("month_key", keys).agg(F.sum("line_revenue"))
-    totals = lines.groupBy("country").agg(F.sum("line_revenue").alias("total"))
-    joined = pivoted.join(totals, pivoted["country"].eqNullSafe(totals["country"])).drop(totals["country"])
+    totals = lines.groupBy(F.col("country").alias("_country")).agg(F.sum("line_revenue").alias("total"))
+    joined = pivoted.join(totals, pivoted["country"].eqNullSafe(totals["_country"])).drop("_country")
     return joined.select(
         "country", *[F.col(k).cast("decimal(28,2)").alias(k) for k in keys], F.col("total").cast("decimal(28,2)")
     )

@@ -9,6 +9,8 @@ through ``foreachBatch``:
 3. the result partitions the batch touches are recomputed from the store
    and replaced (dynamic partition overwrite), all others stay as they are.
 
+Files are taken in the order they land (modification time), which for the
+feed is arrival order, so an event's earliest delivery is stored first.
 Progress (which files were processed) lives in the query's checkpoint. A
 batch replayed after a failure finds its events already stored and only
 recomputes the same partitions again, so restarts neither lose nor double
