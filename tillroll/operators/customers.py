@@ -186,34 +186,35 @@ def first_purchase_products(purchases: DataFrame) -> DataFrame:
 
 
 def pareto_customer_share(dim_customer: DataFrame, top_pcts: Sequence[int] = (1, 5, 10, 20, 50)) -> DataFrame:
-    """Share of revenue brought by the top 1, 5, 10, 20 and 50 percent of customers."""
+    """Share of revenue brought by the top 1, 5, 10, 20 and 50 percent of customers.
+
+    Customers are ranked by the distributed ranking; one aggregation then sums
+    the revenue of every top slice at once.
+    """
     ranked = ranked_within_groups(
         dim_customer.select("customer_id", "total_revenue"),
         [],
         [F.col("total_revenue").desc(), F.col("customer_id").asc()],
     )
     n = F.col("_group_size")
-    rows = []
-    for p in top_pcts:
-        k = F.ceil(n * F.lit(p) / F.lit(100)).cast("bigint")
-        rows.append(
-            ranked.agg(
-                F.lit(p).cast("int").alias("top_pct"),
-                F.max(k).alias("top_customers"),
-                F.coalesce(F.sum(F.when(F.col("_position") < k, F.col("total_revenue"))), F.lit(0))
-                .cast("decimal(28,2)")
-                .alias("top_revenue"),
-                F.sum("total_revenue").alias("_all"),
-            )
-        )
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return out.select(
-        "top_pct",
-        F.coalesce(F.col("top_customers"), F.lit(0)).cast("bigint").alias("top_customers"),
-        "top_revenue",
-        pct(F.col("top_revenue"), F.col("_all"), part_scale=2, whole_scale=2).alias("revenue_share_pct"),
+
+    def top_k(p: int):
+        return F.ceil(n * F.lit(p) / F.lit(100)).cast("bigint")
+
+    sums = ranked.agg(
+        F.max(n).alias("_n"),
+        F.sum("total_revenue").alias("_all"),
+        *[F.sum(F.when(F.col("_position") < top_k(p), F.col("total_revenue"))).alias(f"_r{p}") for p in top_pcts],
+    )
+    stack = ", ".join(f"{p}, _r{p}" for p in top_pcts)
+    long = sums.select("_n", "_all", F.expr(f"stack({len(top_pcts)}, {stack}) AS (top_pct, top_revenue)"))
+    top_customers = F.ceil(F.coalesce(F.col("_n"), F.lit(0)) * F.col("top_pct") / F.lit(100)).cast("bigint")
+    revenue = F.coalesce(F.col("top_revenue"), F.lit(0)).cast("decimal(28,2)")
+    return long.select(
+        F.col("top_pct").cast("int").alias("top_pct"),
+        top_customers.alias("top_customers"),
+        revenue.alias("top_revenue"),
+        pct(revenue, F.col("_all"), part_scale=2, whole_scale=2).alias("revenue_share_pct"),
     )
 
 
