@@ -32,7 +32,7 @@ from tillroll.operators import (
 )
 from tillroll.plans import exports, layers, merge
 from tillroll.sources import csv_upload, tables
-from tillroll.storage import layer_path, replace_table, source_tag, state_path
+from tillroll.storage import layer_path, replace_table, source_tag
 from tillroll.streaming import runner
 
 
@@ -507,14 +507,14 @@ def incremental_customer_refresh(spark: SparkSession, data_dir: str) -> DataFram
     """Refresh the customer dimension after the feed's lines, rescoring everyone."""
     inp = Inputs(spark, data_dir)
     old_purchases = inp.purchases()
-    state_path = layer_path(spark, inp.prefix, config.ANALYTICS_LAYER, "customer_aggregates")
-    stored = replace_table(rfm.customer_aggregates(old_purchases), state_path)
+    aggregates_path = layer_path(spark, inp.prefix, config.ANALYTICS_LAYER, "customer_aggregates")
+    stored = replace_table(rfm.customer_aggregates(old_purchases), aggregates_path)
     new_purchases = merge.new_purchase_lines(tables.line_events(spark, data_dir), inp.codes())
     refreshed = merge.refresh_customer_aggregates(stored, old_purchases, new_purchases)
     # The refreshed state is written beside the old one, then becomes the state.
-    next_path = state_path + "_next"
+    next_path = aggregates_path + "_next"
     refreshed = replace_table(refreshed, next_path)
-    refreshed = replace_table(refreshed, state_path)
+    refreshed = replace_table(refreshed, aggregates_path)
     return inp.publish(rfm.dim_customer_from_aggregates(refreshed), config.ANALYTICS_LAYER, "dim_customer")
 
 
@@ -582,7 +582,7 @@ def stream_revenue_with_watermark(spark: SparkSession, data_dir: str) -> DataFra
     """Hourly feed revenue finalised after a two-hour lateness allowance."""
     codes = Inputs(spark, data_dir).codes()
     source = tables.table_path(data_dir, "line_events")
-    root = state_path(spark, "streams", runner.STATE_VERSION, "revenue_with_watermark", source_tag(source))
+    root = runner.view_root(spark, "revenue_with_watermark", source)
     sink = f"{root}/result"
     runner.watermarked_hourly_revenue(spark, source, codes, sink, f"{root}/checkpoint")
     return spark.read.schema(

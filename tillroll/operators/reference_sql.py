@@ -1,7 +1,8 @@
 """DuckDB SQL that states what some queries return, used to test them.
 
 Each ``sql/<query>.sql`` file is one query over tables registered under their
-own names; ``{staging}`` and ``{customers}`` expand to the shared preludes.
+own names; ``{staging}``, ``{customers}`` and ``{feed}`` expand to the shared
+preludes, ``{staging_combined}`` to the staging prelude over a ``combined`` table.
 """
 
 from __future__ import annotations
@@ -21,7 +22,10 @@ def _body(name: str) -> str:
 
 def reference_sql(name: str) -> str:
     """The SQL of query ``name`` with its preludes expanded."""
-    return _body(name).replace("{staging}", _body("_staging")).replace("{customers}", _body("_customers"))
+    text = _body(name)
+    text = text.replace("{staging_combined}", _body("_staging").replace("FROM order_lines", "FROM combined"))
+    text = text.replace("{staging}", _body("_staging")).replace("{customers}", _body("_customers"))
+    return text.replace("{feed}", _body("_feed"))
 
 
 def available() -> list[str]:

@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
@@ -55,6 +56,22 @@ class FeedView:
     result_parts: Callable[[DataFrame], DataFrame] | None = None
 
 
+STATE_DIR_CONF = "tillroll.stream.state.dir"
+
+
+def view_root(spark: SparkSession, name: str, source: str) -> str:
+    """Where a view keeps its checkpoint, event store and result.
+
+    With ``tillroll.stream.state.dir`` set, the folder is stable per view and
+    source, so a restarted job resumes where it stopped. Otherwise each run
+    gets a new folder under the checkpoint root and starts from the beginning.
+    """
+    stable = spark.conf.get(STATE_DIR_CONF, None)
+    if stable:
+        return os.path.join(stable.rstrip("/"), STATE_VERSION, name, source_tag(source))
+    return state_path(spark, "streams", STATE_VERSION, name, f"run-{uuid.uuid4().hex}")
+
+
 def feed_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The feed as a streaming DataFrame with an explicit schema.
 
@@ -77,8 +94,7 @@ class ViewRunner:
         self.spark = spark
         self.view = view
         self.source = source
-        tag = source_tag(source)
-        self.root = root or state_path(spark, "streams", STATE_VERSION, view.name, tag)
+        self.root = root or view_root(spark, view.name, source)
         self.store = os.path.join(self.root, "store")
         self.result = os.path.join(self.root, "result")
         self.checkpoint = os.path.join(self.root, "checkpoint")
