@@ -105,18 +105,26 @@ def next_basket_recommendation(
     purchases: DataFrame,
     k: int = 10,
     min_invoices: int = 20,
+    affinity_weight: float = 5.0,
 ) -> DataFrame:
     """Top ``k`` products each customer is likely to buy next, with a score.
 
-    A candidate's score sums, over the customer's past products h, the share
-    of the customer's invoices holding h times the confidence of h -> candidate
-    in all baskets; a product the customer already buys also scores its own
-    share (repeat buying). Co-purchase rules come from pairs of at least
-    ``min_invoices`` baskets, so the rule table is bounded by the product range.
+    A product's score for a customer is its popularity (share of all baskets
+    holding it) raised by the customer's co-purchase affinity: the sum over
+    the customer's past products h of the share of the customer's invoices
+    holding h times the confidence of h -> product. Candidates are the
+    products co-purchased with the customer's history plus the ``k`` most
+    popular products overall, so every customer gets ``k`` recommendations.
+    Rules come from pairs in at least ``min_invoices`` baskets, so the rule
+    table is bounded by the product range.
     """
     items = baskets(purchases)
-    pairs = pair_counts(items, min_invoices)
     support = item_support(items)
+    n_baskets = items.agg(F.count_distinct("invoice_id").alias("n"))
+    popularity = support.crossJoin(F.broadcast(n_baskets)).select(  # one row: the basket count
+        "stock_code", (F.col("baskets") / F.col("n")).alias("pop")
+    )
+    pairs = pair_counts(items, min_invoices)
     rules = (
         pairs.select(F.col("code_a").alias("h"), F.col("code_b").alias("c"), "invoices")
         .unionByName(pairs.select(F.col("code_b").alias("h"), F.col("code_a").alias("c"), "invoices"))
@@ -124,18 +132,32 @@ def next_basket_recommendation(
         .select("h", "c", (F.col("invoices") / F.col("baskets")).alias("confidence"))
     )
     lines = purchases.filter(F.col("invoice_id").isNotNull())
-    per_item = lines.groupBy("customer_id", "stock_code", "invoice_id").agg(F.count(F.lit(1)).alias("n")).groupBy(
-        "customer_id", "stock_code"
-    ).agg(F.count(F.lit(1)).alias("item_invoices"))
+    per_item = (
+        lines.groupBy("customer_id", "stock_code", "invoice_id")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("customer_id", "stock_code")
+        .agg(F.count(F.lit(1)).alias("item_invoices"))
+    )
     per_customer = lines.groupBy("customer_id").agg(F.count_distinct("invoice_id").alias("customer_invoices"))
     history = per_item.join(per_customer, "customer_id").select(
         "customer_id",
         F.col("stock_code").alias("h"),
         (F.col("item_invoices") / F.col("customer_invoices")).alias("weight"),
     )
-    co = history.join(rules, "h").select("customer_id", F.col("c").alias("stock_code"), (F.col("weight") * F.col("confidence")).alias("s"))
-    own = history.select("customer_id", F.col("h").alias("stock_code"), F.col("weight").alias("s"))
-    scores = co.unionByName(own).groupBy("customer_id", "stock_code").agg(F.sum("s").alias("score"))
+    affinity = history.join(rules, "h").select(
+        "customer_id", F.col("c").alias("stock_code"), (F.col("weight") * F.col("confidence")).alias("a")
+    )
+    # The k most popular codes: a list of k values, attached to every customer.
+    top = [r.stock_code for r in popularity.orderBy(F.desc("pop"), F.asc("stock_code")).limit(k).collect()]
+    popular = per_customer.select(
+        "customer_id",
+        F.explode(F.array(*[F.lit(code) for code in top]) if top else F.array().cast("array<string>")).alias("stock_code"),
+        F.lit(0.0).alias("a"),
+    )
+    candidates = affinity.unionByName(popular).groupBy("customer_id", "stock_code").agg(F.sum("a").alias("affinity"))
+    scores = candidates.join(popularity, "stock_code").select(
+        "customer_id", "stock_code", (F.col("pop") * (F.lit(1.0) + F.lit(affinity_weight) * F.col("affinity"))).alias("score")
+    )
     w = Window.partitionBy("customer_id").orderBy(F.col("score").desc(), F.col("stock_code").asc())
     return (
         scores.withColumn("rec_rank", F.row_number().over(w).cast("int"))
