@@ -41,7 +41,9 @@ def ranked_within_groups(
 
     ``order`` must make the order total (end it with a unique id), so the
     result does not depend on partitioning. The group columns lead the range
-    key, so a hot group is cut into many range partitions.
+    key, so a hot group is cut into many range partitions. Statistics are
+    kept per (range partition, group): at most one row per partition plus
+    one per group, joined back on that pair, which is balanced by construction.
     """
     n_parts = _partitions(df, num_partitions)
     groups = [F.col(c) for c in group_cols]
@@ -55,30 +57,30 @@ def ranked_within_groups(
     placed = placed.withColumn("_pid", F.shiftright(F.col("_mid"), _PID_SHIFT)).withColumn(
         "_local", F.col("_mid").bitwiseAND(F.lit(_LOCAL_MASK))
     )
-    # At most one row per range partition: the offsets are a bounded broadcast.
-    offsets = placed.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = offsets.select(
-        "_pid",
-        (F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"),
-    ).fillna(0, subset=["_offset"])
-    with_global = placed.join(F.broadcast(offsets), "_pid").withColumn(
-        "_global", F.col("_offset") + F.col("_local")
+    slices = placed.groupBy("_pid", *group_cols).agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_local").alias("_first_local")
     )
-    group_stats = with_global.groupBy(*group_cols).agg(
-        F.min("_global").alias("_group_start"), F.count(F.lit(1)).alias(size_col)
+    # Rows before each range partition: a running sum over at most one row per partition.
+    per_pid = slices.groupBy("_pid").agg(F.sum("_n").alias("_pid_rows"))
+    offsets = per_pid.select(
+        "_pid",
+        F.coalesce(
+            F.sum("_pid_rows").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("_offset"),
     )
-    if group_cols:
-        stats = group_stats.select(
-            *[F.col(c).alias(f"_g_{c}") for c in group_cols], "_group_start", size_col
-        )
-        cond = [with_global[c].eqNullSafe(stats[f"_g_{c}"]) for c in group_cols]
-        joined = with_global.join(stats, cond, "inner").drop(*[f"_g_{c}" for c in group_cols])
-    else:
-        # One row of statistics for the single group.
-        joined = with_global.crossJoin(F.broadcast(group_stats))
-    return joined.withColumn(position_col, F.col("_global") - F.col("_group_start")).drop(
-        "_mid", "_pid", "_local", "_offset", "_global", "_group_start"
+    in_group = Window.partitionBy(*groups) if group_cols else Window.partitionBy()
+    stats = slices.join(offsets, "_pid").select(
+        "_pid",
+        *[F.col(c).alias(f"_g_{c}") for c in group_cols],
+        F.col("_offset"),
+        F.min(F.col("_offset") + F.col("_first_local")).over(in_group).alias("_group_start"),
+        F.sum("_n").over(in_group).alias(size_col),
     )
+    cond = [placed["_pid"] == stats["_pid"]] + [placed[c].eqNullSafe(stats[f"_g_{c}"]) for c in group_cols]
+    joined = placed.join(stats, cond, "inner").drop(stats["_pid"]).drop(*[f"_g_{c}" for c in group_cols])
+    return joined.withColumn(
+        position_col, F.col("_offset") + F.col("_local") - F.col("_group_start")
+    ).drop("_mid", "_pid", "_local", "_offset", "_group_start")
 
 
 def ntile_bucket(position: Column, size: Column, tiles: int) -> Column:
