@@ -123,7 +123,10 @@ def rfm_scores(
     )
     keys = [*group_cols, "customer_id"]
     scored = scores.select(*[F.col(c).alias(f"_k_{c}") for c in keys], "r_score", "f_score", "m_score", "_group_size")
-    cond = [customers[c].eqNullSafe(scored[f"_k_{c}"]) for c in keys]
+    # Customer ids of purchases are never NULL; group values (a country) may be.
+    cond = [customers["customer_id"] == scored["_k_customer_id"]] + [
+        customers[c].eqNullSafe(scored[f"_k_{c}"]) for c in group_cols
+    ]
     return customers.join(scored, cond, "inner").drop(*[f"_k_{c}" for c in keys])
 
 
