@@ -246,6 +246,12 @@ def customer_profile_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.customer_profile_wide(inp.dim_customer(), inp.purchases(), inp.returns())
 
 
+def segment_return_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gross purchases, returns and return rate per current segment."""
+    inp = Inputs(spark, data_dir)
+    return customers.segment_return_rates(inp.dim_customer(), inp.purchases(), inp.returns())
+
+
 def first_purchase_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products bought in customers' first orders."""
     return customers.first_purchase_products(Inputs(spark, data_dir).purchases())

@@ -299,3 +299,29 @@ def monthly_rfm_snapshots(
         F.sum("total_revenue").cast("decimal(28,2)").alias("revenue"),
     )
 
+
+
+def segment_return_rates(dim_customer: DataFrame, purchases: DataFrame, returns: DataFrame) -> DataFrame:
+    """Gross purchases, returns and the return rate of each current segment.
+
+    Customers are netted first (one row each), then joined to their segment;
+    customers with only returns have no segment and form the NULL group.
+    """
+    netted = net_revenue_by_customer(purchases, returns)
+    segments = dim_customer.select("customer_id", "segment_label")
+    per = netted.join(segments, "customer_id", "left").groupBy("segment_label").agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.sum("gross_revenue").cast("decimal(28,2)").alias("gross_revenue"),
+        F.sum("returns_value").cast("decimal(28,2)").alias("returns_value"),
+        F.sum("return_lines").cast("bigint").alias("return_lines"),
+    )
+    return per.select(
+        "segment_label",
+        "customers",
+        "gross_revenue",
+        "returns_value",
+        "return_lines",
+        pct(-F.col("returns_value"), F.col("gross_revenue"), precision=12, part_scale=2, whole_scale=2).alias(
+            "return_rate_pct"
+        ),
+    )
