@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.calendar import month_start
+from tillroll.storage import reliable_checkpoint
 
 
 def baskets(purchases: DataFrame) -> DataFrame:
@@ -24,33 +25,54 @@ def baskets(purchases: DataFrame) -> DataFrame:
     return purchases.filter(F.col("invoice_id").isNotNull()).select("invoice_id", "stock_code").distinct()
 
 
+def stored_baskets(purchases: DataFrame) -> DataFrame:
+    """The basket items, materialised once: support counts and both sides of the
+    pair join read them, instead of scanning and de-duplicating the lines again."""
+    return reliable_checkpoint(baskets(purchases))
+
+
 def item_support(basket_items: DataFrame) -> DataFrame:
     """Baskets holding each code."""
     return basket_items.groupBy("stock_code").agg(F.count(F.lit(1)).alias("baskets"))
 
 
 def pair_counts(basket_items: DataFrame, min_invoices: int) -> DataFrame:
-    """Baskets holding both codes of each unordered pair (code_a < code_b), at least ``min_invoices``."""
+    """Baskets holding both codes of each unordered pair (code_a < code_b), at least ``min_invoices``.
+
+    Codes that reach the support on their own get dense integer ids in the
+    order of the code strings (a small dictionary: one row per product), so
+    the pair join and the pair counts hash integers instead of strings.
+    """
     frequent = item_support(basket_items).filter(F.col("baskets") >= min_invoices).select("stock_code")
-    kept = basket_items.join(frequent, "stock_code", "left_semi")
-    a = kept.select("invoice_id", F.col("stock_code").alias("code_a"))
-    b = kept.select("invoice_id", F.col("stock_code").alias("code_b"))
-    pairs = a.join(b, "invoice_id").filter(F.col("code_a") < F.col("code_b"))
-    return (
-        pairs.groupBy("code_a", "code_b")
+    # One row per frequent product; a single ordered pass numbers them.
+    codes = frequent.withColumn("code_id", F.row_number().over(Window.orderBy("stock_code")).cast("int"))
+    kept = basket_items.join(F.broadcast(codes), "stock_code").select("invoice_id", "code_id")
+    a = kept.select("invoice_id", F.col("code_id").alias("id_a"))
+    b = kept.select("invoice_id", F.col("code_id").alias("id_b"))
+    counted = (
+        a.join(b, "invoice_id")
+        .filter(F.col("id_a") < F.col("id_b"))
+        .groupBy("id_a", "id_b")
         .agg(F.count(F.lit(1)).alias("invoices"))
         .filter(F.col("invoices") >= min_invoices)
     )
+    names_a = codes.select(F.col("code_id").alias("id_a"), F.col("stock_code").alias("code_a"))
+    names_b = codes.select(F.col("code_id").alias("id_b"), F.col("stock_code").alias("code_b"))
+    return (
+        counted.join(F.broadcast(names_a), "id_a")
+        .join(F.broadcast(names_b), "id_b")
+        .select("code_a", "code_b", "invoices")
+    )
 
 
 def basket_pair_counts(purchases: DataFrame, min_invoices: int = 20) -> DataFrame:
     """Purchase invoices holding each pair of different products, for pairs in at least ``min_invoices``."""
-    return pair_counts(baskets(purchases), min_invoices)
+    return pair_counts(stored_baskets(purchases), min_invoices)
 
 
 def association_rules(purchases: DataFrame, min_invoices: int = 20, min_confidence: float = 0.3) -> DataFrame:
     """Rules antecedent -> consequent with support, confidence and lift."""
-    items = baskets(purchases)
+    items = stored_baskets(purchases)
     pairs = pair_counts(items, min_invoices)
     support = item_support(items)
     n_baskets = items.agg(F.count_distinct("invoice_id").alias("n"))
@@ -118,7 +140,7 @@ def next_basket_recommendation(
     Rules come from pairs in at least ``min_invoices`` baskets, so the rule
     table is bounded by the product range.
     """
-    items = baskets(purchases)
+    items = stored_baskets(purchases)
     support = item_support(items)
     n_baskets = items.agg(F.count_distinct("invoice_id").alias("n"))
     popularity = support.crossJoin(F.broadcast(n_baskets)).select(  # one row: the basket count
