@@ -104,19 +104,27 @@ class ViewRunner:
         return self.view.prepare(distinct_events(empty))
 
     def store_schema(self) -> T.StructType:
-        return self._empty_events().schema
+        """Schema of the event store (from analysing the plan; runs no job)."""
+        if not hasattr(self, "_store_schema"):
+            self._store_schema = self._empty_events().schema
+        return self._store_schema
 
     def result_schema(self) -> T.StructType:
-        return self.view.compute(self._empty_events()).schema
+        """Schema of the result (from analysing the plan; runs no job)."""
+        if not hasattr(self, "_result_schema"):
+            self._result_schema = self.view.compute(self._empty_events()).schema
+        return self._result_schema
 
     def _read(self, path: str, schema: T.StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(path)
 
     def _ensure_tables(self) -> None:
-        empty = self._empty_events()
-        empty.write.mode("ignore").partitionBy("part").parquet(self.store)
+        """Create the empty store and result tables if they do not exist yet."""
+        tables = [(self.store, self.store_schema())]
         if self.view.compute is not None:
-            self.view.compute(empty).write.mode("ignore").partitionBy("part").parquet(self.result)
+            tables.append((self.result, self.result_schema()))
+        for path, schema in tables:
+            self.spark.createDataFrame([], schema).write.mode("ignore").partitionBy("part").parquet(path)
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         rows = self.view.prepare(distinct_events(batch)).persist()
@@ -126,12 +134,22 @@ class ViewRunner:
             rows.unpersist()
 
     def _apply(self, rows: DataFrame) -> None:
-        stored_ids = self._read(self.store, self.store_schema()).select("event_id")
+        # A delivery's store partition depends only on the line's values, which
+        # every delivery repeats, so earlier copies can only sit in the
+        # partitions this batch writes to: only those are read (partition pruning).
+        batch_parts = [r.part for r in rows.select("part").distinct().collect()]
+        stored = self._read(self.store, self.store_schema())
+        known = [p for p in batch_parts if p is not None]
+        in_parts = F.col("part").isin(known) if known else F.lit(False)
+        if len(known) < len(batch_parts):
+            in_parts = in_parts | F.col("part").isNull()
+        stored_ids = stored.filter(in_parts).select("event_id")
         batch_ids = rows.select("event_id")
         # Ids of this batch already stored: a small set, found without shuffling the store.
         seen = stored_ids.join(F.broadcast(batch_ids), "event_id", "left_semi")
         new = rows.join(seen, "event_id", "left_anti")
-        new.write.mode("append").partitionBy("part").parquet(self.store)
+        # One writer per touched partition: one new file each, not one per task and partition.
+        new.repartition("part").write.mode("append").partitionBy("part").parquet(self.store)
         if self.view.compute is None:
             return
         touched = rows if self.view.result_parts is None else self.view.result_parts(rows)
@@ -140,7 +158,7 @@ class ViewRunner:
             return
         needed = self.view.store_parts(parts)
         events = self._read(self.store, self.store_schema()).filter(F.col("part").isin(needed))
-        out = self.view.compute(events).filter(F.col("part").isin(parts))
+        out = self.view.compute(events).filter(F.col("part").isin(parts)).repartition("part")
         (
             out.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
