@@ -1,0 +1 @@
+"""DataFrame operators: cleaning, ranking, dimensions, reports, sketches and models."""

@@ -1,0 +1 @@
+"""Views maintained from the live order-line feed with Structured Streaming."""
