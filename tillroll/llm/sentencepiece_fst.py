@@ -20,14 +20,17 @@ import math
 import os
 import re
 from array import array
-from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillroll.llm.batches import with_columns
+from tillroll.sources.tables import read_table
+
 SPACE = "▁"
 _UNIGRAM, _BPE = 1, 2
 _NORMAL, _UNKNOWN, _USER, _BYTE = 1, 2, 4, 6
@@ -254,41 +257,38 @@ def _compiled(model: Model) -> Transducer:
     return _COMPILED[model]
 
 
-def _with_column(docs: DataFrame, name: str, kind: T.DataType, make: Callable[[pa.RecordBatch], pa.Array]) -> DataFrame:
-    schema = T.StructType([f for f in docs.schema.fields if f.name != name] + [T.StructField(name, kind)])
-    keep = [f.name for f in schema.fields[:-1]]
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays([batch.column(c) for c in keep] + [make(batch)], [*keep, name])
-
-    return docs.mapInArrow(run, schema)
-
-
 def encode(docs: DataFrame, model: Model, text: str = "text", ids: str = "piece_ids") -> DataFrame:
     """Add the piece ids of a text column; any column called ``ids`` is replaced.
 
     A null text has null ids and an empty text an empty list. Texts are encoded whole.
     """
 
-    def make(batch: pa.RecordBatch) -> pa.Array:
+    def make(batch: pa.RecordBatch) -> list[pa.Array]:
         fst = _compiled(model)
         column = batch.column(text)
         packed = [None if t is None else fst.encode(t) for t in column.to_pylist()]
         offsets = np.cumsum([0, *(len(p or b"") // 4 for p in packed)]).astype(np.int32)
         values = pa.Array.from_buffers(pa.int32(), int(offsets[-1]), [None, pa.py_buffer(b"".join(p or b"" for p in packed))])
-        return pa.ListArray.from_arrays(pa.array(offsets), values, mask=pa.array([p is None for p in packed]))
+        return [pa.ListArray.from_arrays(pa.array(offsets), values, mask=pa.array([p is None for p in packed]))]
 
-    return _with_column(docs, ids, T.ArrayType(T.IntegerType(), False), make)
+    return with_columns(docs, [T.StructField(ids, T.ArrayType(T.IntegerType(), False))], make)
 
 
 def decode(docs: DataFrame, model: Model, ids: str = "piece_ids", text: str = "decoded") -> DataFrame:
     """Add the text that a column of piece ids spells; null ids give a null text."""
 
-    def make(batch: pa.RecordBatch) -> pa.Array:
+    def make(batch: pa.RecordBatch) -> list[pa.Array]:
         decoder = Decoder(model)
         column = batch.column(ids)
         values, offsets = column.values.to_numpy(zero_copy_only=False), column.offsets.to_numpy()
-        return pa.array([decoder.decode(values[a:b]) if ok else None for a, b, ok in zip(offsets[:-1], offsets[1:], column.is_valid().to_pylist(), strict=True)], pa.string())
+        spans = zip(offsets[:-1], offsets[1:], column.is_valid().to_pylist(), strict=True)
+        return [pa.array([decoder.decode(values[a:b]) if ok else None for a, b, ok in spans], pa.string())]
+
+    return with_columns(docs, [T.StructField(text, T.StringType())], make)
+
 
-    return _with_column(docs, text, T.StringType(), make)
+def encoded_documents(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Piece ids of every whole document, and whether decoding them gives back its text."""
+    model = load_model(model_path or default_model_path())
+    coded = decode(encode(read_table(spark, data_dir, "documents").select("doc_id", "text"), model), model)
+    return coded.select("doc_id", "piece_ids", F.size("piece_ids").alias("n_pieces"), (F.col("decoded") == F.col("text")).alias("decodes_back"))

@@ -69,6 +69,7 @@ class Block:
 
     first: int  # index of the first document in the batch
     data: np.ndarray  # the documents' bytes
+    offsets: np.ndarray  # where each document begins in data, and the end
     starts: np.ndarray  # of each word in data
     ends: np.ndarray
     codes: np.ndarray
@@ -115,4 +116,4 @@ def _block(first: int, data: np.ndarray, offsets: np.ndarray) -> Block:
     codes = stretch_hashes(_BYTE_CODES[data], starts, ends)
     bounds = np.searchsorted(starts, offsets)
     doc = np.repeat(np.arange(len(offsets) - 1), np.diff(bounds))
-    return Block(first, data, starts, ends, codes, doc, bounds)
+    return Block(first, data, offsets, starts, ends, codes, doc, bounds)
