@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.llm.batches import with_columns
-from tillroll.llm.words import Block, blocks, mix, stretch_hashes
+from tillroll.llm.words import Block, blocks, covered, in_document, repeated, stretch_hashes
 from tillroll.sources.tables import read_table
 from tillroll.storage import reliable_checkpoint
 
@@ -39,21 +39,6 @@ _SYMBOL = np.zeros(256, bool)
 _SYMBOL[list(b"#*$%&|<>")] = True
 
 
-def _repeated(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Whether each key occurs more than once, and whether it has occurred before."""
-    order = np.argsort(keys, kind="stable")
-    same = np.zeros(len(keys) + 1, bool)
-    same[1:-1] = keys[order][1:] == keys[order][:-1]
-    again, before = np.zeros(len(keys), bool), np.zeros(len(keys), bool)
-    again[order], before[order] = same[1:] | same[:-1], same[:-1]
-    return again, before
-
-
-def _in_doc(hashes: np.ndarray, doc: np.ndarray) -> np.ndarray:
-    """Keys that are equal only within one document."""
-    return mix(hashes ^ mix(doc.astype(np.uint64) + np.uint64(1)))
-
-
 def _sums(marks: np.ndarray) -> np.ndarray:
     """Sums of all prefixes, from the empty one on."""
     return np.concatenate([[0], np.cumsum(marks)])
@@ -76,19 +61,16 @@ def _measure(b: Block) -> np.ndarray:
     begin = np.where(at > 0, breaks[at - 1] + 1, 0) if len(breaks) else np.zeros(len(at), np.int64)
     end = np.append(breaks, len(b.data))[at]
     begin, end = np.maximum(begin, b.offsets[doc]), np.minimum(end, b.offsets[doc + 1])
-    _, copied = _repeated(_in_doc(stretch_hashes(b.data.astype(np.uint64) + np.uint64(1), begin, end), doc))
+    _, copied = repeated(in_document(stretch_hashes(b.data.astype(np.uint64) + np.uint64(1), begin, end), doc))
     dup_lines = np.bincount(doc[copied], minlength=b.n_docs)
 
     starts = b.windows(REPEAT_WINDOW)
-    again, _ = _repeated(_in_doc(stretch_hashes(b.codes, starts, starts + REPEAT_WINDOW), b.doc[starts]))
-    edge = np.zeros(len(b.codes) + 1, np.int64)
-    np.add.at(edge, starts[again], 1)
-    np.add.at(edge, starts[again] + REPEAT_WINDOW, -1)
-    covered = _sums(np.cumsum(edge[:-1]) > 0)[b.bounds]
+    again, _ = repeated(in_document(stretch_hashes(b.codes, starts, starts + REPEAT_WINDOW), b.doc[starts]))
+    inside = _sums(covered(starts[again], REPEAT_WINDOW, len(b.codes)))[b.bounds]
     same = np.zeros(len(b.codes), bool)
     same[1:] = (b.codes[1:] == b.codes[:-1]) & (b.doc[1:] == b.doc[:-1])
     stutters = np.diff(_sums(same)[b.bounds])
-    return np.stack([np.diff(b.bounds), np.diff(chars), np.diff(signs), dup_lines, np.diff(covered), stutters], axis=1)
+    return np.stack([np.diff(b.bounds), np.diff(chars), np.diff(signs), dup_lines, np.diff(inside), stutters], axis=1)
 
 
 def measure(docs: DataFrame, text: str = "text") -> DataFrame:

@@ -117,3 +117,24 @@ def _block(first: int, data: np.ndarray, offsets: np.ndarray) -> Block:
     bounds = np.searchsorted(starts, offsets)
     doc = np.repeat(np.arange(len(offsets) - 1), np.diff(bounds))
     return Block(first, data, offsets, starts, ends, codes, doc, bounds)
+
+
+def repeated(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each key occurs more than once, and whether it has occurred before."""
+    order = np.argsort(keys, kind="stable")
+    same = np.zeros(len(keys) + 1, bool)
+    same[1:-1] = keys[order][1:] == keys[order][:-1]
+    again, before = np.zeros(len(keys), bool), np.zeros(len(keys), bool)
+    again[order], before[order] = same[1:] | same[:-1], same[:-1]
+    return again, before
+
+
+def in_document(hashes: np.ndarray, doc: np.ndarray) -> np.ndarray:
+    """Keys that are equal only within one document."""
+    return mix(hashes ^ mix(doc.astype(np.uint64) + np.uint64(1)))
+
+
+def covered(starts: np.ndarray, size: int, n: int) -> np.ndarray:
+    """Which of ``n`` words lie in one of the windows of ``size`` words."""
+    edge = np.bincount(starts, minlength=n + 1) - np.bincount(starts + size, minlength=n + 1)[: n + 1]
+    return np.cumsum(edge[:n]) > 0
