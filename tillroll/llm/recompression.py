@@ -126,8 +126,9 @@ def remove_repeated_windows(docs: DataFrame, size: int = WINDOW_WORDS) -> DataFr
     are compared only with themselves.
     """
 
-    def landmarks(b: Block) -> tuple[np.ndarray, np.ndarray]:
-        return window_landmarks(b, size)
+    def landmarks(b: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        starts, keys = window_landmarks(b, size)
+        return starts, keys, keys
 
     rows = landmark_rows(docs, landmarks)
     common = rows.groupBy(F.col("key").alias("k")).agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).filter("low < high")

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.words import Block, blocks, in_document, mix, repeated, stretch_hashes
 
-# Gives the first words of a block's windows and the landmark of each.
-Landmarks = Callable[[Block], tuple[np.ndarray, np.ndarray]]
+# Gives the first words of a block's windows, the landmark of each, and what tells one landmark from the next.
+Landmarks = Callable[[Block], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 
 def _longs(*columns: np.ndarray) -> list[pa.Array]:
@@ -32,10 +32,10 @@ def landmark_rows(docs: DataFrame, landmarks: Landmarks) -> DataFrame:
         for batch in batches:
             ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
             for b in blocks(batch.column("text")):
-                starts, keys = landmarks(b)
+                starts, keys, place = landmarks(b)
                 doc = b.doc[starts]
                 new = np.ones(len(keys), bool)
-                new[1:] = (keys[1:] != keys[:-1]) | (doc[1:] != doc[:-1])
+                new[1:] = (place[1:] != place[:-1]) | (doc[1:] != doc[:-1])
                 yield pa.RecordBatch.from_arrays(_longs(keys[new], ids[doc[new] + b.first]), ["key", "doc_id"])
 
     return docs.filter("doc_id IS NOT NULL").select("doc_id", "text").mapInArrow(run, "key long, doc_id long")
@@ -60,7 +60,7 @@ def candidate_windows(docs: DataFrame, shared: DataFrame, landmarks: Landmarks,
             wanted = lists.flatten().to_numpy(zero_copy_only=False).view(np.uint64)
             wanted = wanted ^ mix(owner.astype(np.uint64))
             for b in blocks(batch.column("text")):
-                starts, keys = landmarks(b)
+                starts, keys, _ = landmarks(b)
                 doc = b.doc[starts] + b.first
                 span = slice(*np.searchsorted(owner, [b.first, b.first + b.n_docs]))
                 at = starts[np.isin(keys ^ mix(doc.astype(np.uint64)), wanted[span])]
