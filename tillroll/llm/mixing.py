@@ -89,6 +89,15 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int =
     return taken.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).cast("long").alias("taken"), "copies", "source", "hash")
 
 
+def repeat_to_targets(docs: DataFrame) -> DataFrame:
+    """The mixed rows with their own columns, each as often as the mix takes it."""
+    columns = docs.columns
+    row = F.xxhash64("doc_id", "text")
+    copies = mix_sources(docs).filter("copies > 0").select(F.col("hash").alias("mixed_hash"), F.col("source").alias("mixed_source"), "copies").distinct()
+    mixed = docs.join(copies.hint("shuffle_hash"), (row == F.col("mixed_hash")) & F.col("source").eqNullSafe(F.col("mixed_source")))
+    return mixed.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*columns)
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mix of all documents: what each contributes to its source's target."""
     return mix_sources(read_table(spark, data_dir, "documents")).drop("hash")

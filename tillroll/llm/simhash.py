@@ -74,7 +74,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
     return with_columns(docs, [T.StructField("fingerprint", T.LongType())], make).drop("text")
 
 
-def _block_keys(most_bits: int) -> Column:
+def block_keys(most_bits: int) -> Column:
     """One key per choice of blocks that two fingerprints within ``most_bits`` may have in common."""
     width = 64 // (most_bits + 2)
     masks = [((1 << width) - 1) << (i * width) for i in range(most_bits + 1)]
@@ -96,7 +96,7 @@ def near_pairs(distinct: DataFrame, most_bits: int = MOST_BITS) -> DataFrame:
     """
     distance = lambda pivot: F.bit_count(F.col("fingerprint").bitwiseXOR(F.lit(pivot))).cast("byte")
     table = distinct.select("fingerprint", *[distance(p).alias(f"d{i}") for i, p in enumerate(PIVOTS)])
-    keyed = table.withColumn("key", _block_keys(most_bits)).select("key.choice", "key.bits", "fingerprint", *[f"d{i}" for i in range(len(PIVOTS))])
+    keyed = table.withColumn("key", block_keys(most_bits)).select("key.choice", "key.bits", "fingerprint", *[f"d{i}" for i in range(len(PIVOTS))])
     a, b = keyed.alias("a"), keyed.alias("b")
     farthest = F.greatest(*[F.abs(F.col(f"a.d{i}") - F.col(f"b.d{i}")) for i in range(len(PIVOTS))])
     same = (F.col("a.choice") == F.col("b.choice")) & (F.col("a.bits") == F.col("b.bits")) & (F.col("a.fingerprint") < F.col("b.fingerprint"))
