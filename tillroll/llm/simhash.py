@@ -107,8 +107,8 @@ def near_pairs(distinct: DataFrame, most_bits: int = MOST_BITS) -> DataFrame:
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, most_bits: int = MOST_BITS) -> DataFrame:
     """Every document's group of near-duplicates: doc_id, fingerprint (16 hex digits) and component_id.
 
-    ``docs`` has doc_id and text; other columns are ignored. component_id is the smallest
-    doc_id that links lead to. Documents without words have fingerprint 0 and are linked
+    ``docs`` has doc_id (of any orderable type) and text; other columns are ignored.
+    component_id is the smallest doc_id that links lead to. Documents without words have fingerprint 0 and are linked
     like others. Copies are joined by fingerprint before any pair is formed.
     """
     marked = reliable_checkpoint(fingerprints(docs.select("doc_id", "text"), shingle_words))
@@ -124,9 +124,15 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, m
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """One document of each group of near-duplicates, the one with the smallest doc_id, with its own columns."""
-    copies = near_duplicate_groups(docs).filter("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """One row of each group of near-duplicates, with its own columns.
+
+    The one with the smallest doc_id stays (a null one comes last); among rows of one
+    doc_id, the text with the smallest hash. Of repeated rows, one stays.
+    """
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash"))
+    marked = docs.withColumn("simhash_row", row)
+    stay = near_duplicate_groups(marked.select(F.col("simhash_row").alias("doc_id"), "text")).select(F.col("component_id").alias("simhash_stays")).distinct()
+    return marked.dropDuplicates(["simhash_row"]).join(stay, F.col("simhash_row") == F.col("simhash_stays"), "left_semi").select(*docs.columns)
 
 
 def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
