@@ -6,17 +6,18 @@ pair of an opening and a closing symbol; which symbols open is drawn anew from t
 Names are hashes of what they stand for, so all tasks give equal strings equal names without
 exchanging a dictionary. What happens to a symbol depends on its neighbours only, so equal
 substrings get equal symbols except near their ends, and each symbol knows the words that
-decided it. Among the symbols decided inside a window, the one with the smallest name is its
-landmark; documents that share one are compared there window by window.
+decided it. A symbol of the highest level that a window has marks where its landmark begins;
+documents that share landmarks are compared there window by window.
 """
 
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,10 +28,11 @@ from tillroll.sources.tables import read_table
 
 WINDOW_WORDS = 20
 ROUNDS = 2
+LANDMARK_WORDS = 6
 
 
-def recompress(b: Block, rounds: int = ROUNDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The symbols of a block after some rounds: names, and the stretch of words that decided each.
+def recompress(b: Block, rounds: int = ROUNDS) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The symbols of a block after each round: names, and the stretch of words that decided each.
 
     A symbol at the edge of its document is decided by that edge: its stretch sticks out by a word.
     """
@@ -61,7 +63,7 @@ def recompress(b: Block, rounds: int = ROUNDS) -> tuple[np.ndarray, np.ndarray,
         right = np.where(opens, after, right)
         right[:-1] = np.where(joins[:-1], right[1:], right[:-1])
         names, doc, left, right = names[~second], doc[~second], left[~second], right[~second]
-    return names, left, right
+        yield names, left, right
 
 
 def _around(b: Block, doc: np.ndarray, left: np.ndarray, right: np.ndarray, at: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -73,30 +75,39 @@ def _around(b: Block, doc: np.ndarray, left: np.ndarray, right: np.ndarray, at:
     return np.where(inner, left[before], b.bounds[mine] - 1), np.where(inner_end, right[after], b.bounds[mine + 1] + 1)
 
 
-def window_landmarks(b: Block, size: int = WINDOW_WORDS) -> tuple[np.ndarray, np.ndarray]:
-    """The first words of all windows, and the smallest name decided inside each.
+def _smallest(values: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """The smallest of ``values[low:high]`` for each of many stretches, none of them empty."""
+    # Smallest values of stretches of 1, 2, 4, ...; two of them cover any stretch.
+    tables, size = [values], high - low
+    while 2 ** len(tables) <= size.max(initial=0):
+        half, last = 2 ** (len(tables) - 1), tables[-1]
+        tables.append(np.append(np.minimum(last[:-half], last[half:]), last[-half:]))
+    level = np.frexp(size)[1] - 1
+    table = np.stack(tables)
+    return np.minimum(table[level, low], table[level, high - 2**level])
 
-    A window in which nothing is decided, such as one inside a long run, is its own landmark.
+
+def window_landmarks(b: Block, size: int = WINDOW_WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The first words of all windows, the landmark of each, and what tells one landmark from the next.
+
+    The landmark begins at the smallest of the highest names decided inside the window, and is
+    LANDMARK_WORDS long. The highest are those of the last round that has any in reach: they
+    stand for the most words. A window
+    without any such name, such as one inside a long run, is its own landmark.
     """
     starts = b.windows(size)
-    if not len(starts):
-        return starts, np.zeros(0, np.uint64)
-    names, left, right = recompress(b)
-    low, high = np.searchsorted(left, starts), np.searchsorted(right, starts + size, "right")
-    inside = np.maximum(high - low, 0)
-    # Smallest names of stretches of 1, 2, 4, ... symbols; two of them cover any stretch.
-    smallest = [names]
-    while 2 ** len(smallest) <= inside.max():
-        half = 2 ** (len(smallest) - 1)
-        last = smallest[-1]
-        smallest.append(np.minimum(last, np.append(last[half:], np.full(min(half, len(last)), 2**64 - 1, np.uint64))))
-    level = np.frexp(np.maximum(inside, 1))[1] - 1
-    table = np.stack(smallest)
-    at = np.minimum(low, len(names) - 1)
-    keys = np.minimum(table[level, at], table[level, np.clip(high - 2**level, 0, len(names) - 1)])
-    alone = inside == 0
-    keys[alone] = stretch_hashes(b.codes, starts[alone], starts[alone] + size)
-    return starts, keys
+    reach = size - LANDMARK_WORDS
+    place = np.full(len(starts), -1)
+    for names, left, right in recompress(b) if len(starts) else ():
+        low, high = np.searchsorted(left, starts), np.searchsorted(right, starts + reach, "right")
+        some = high > low
+        # The low bits of a name give way to its number, so that a minimum tells where it is.
+        bits = np.uint64(len(names).bit_length())
+        ranked = (mix(names) >> bits << bits) | np.arange(len(names), dtype=np.uint64)
+        place[some] = left[(_smallest(ranked, low[some], high[some]) & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)]
+    alone = place < 0
+    begin, end = np.where(alone, starts, place), np.where(alone, starts + size, place + LANDMARK_WORDS)
+    return starts, stretch_hashes(b.codes, begin, end), np.where(alone, -1 - starts, place)
 
 
 def _kept(b: Block, later: list[np.ndarray | None], size: int) -> list[tuple[int, int, str]]:
@@ -127,12 +138,12 @@ def remove_repeated_windows(docs: DataFrame, size: int = WINDOW_WORDS) -> DataFr
     """
 
     def landmarks(b: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        starts, keys = window_landmarks(b, size)
-        return starts, keys, keys
+        return window_landmarks(b, size)
 
-    rows = landmark_rows(docs, landmarks)
-    common = rows.groupBy(F.col("key").alias("k")).agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).filter("low < high")
-    shared = rows.join(common, F.col("key") == F.col("k"), "left_semi").groupBy("doc_id").agg(F.collect_list("key").alias("keys"))
+    # Sorted by document, a landmark that lies elsewhere has a neighbour.
+    order = Window.partitionBy("key").orderBy("doc_id")
+    beside = F.coalesce(F.lag("doc_id").over(order), F.lead("doc_id").over(order))
+    shared = landmark_rows(docs, landmarks).withColumn("beside", beside).filter("beside IS NOT NULL").groupBy("doc_id").agg(F.collect_list("key").alias("keys"))
     later = later_windows(candidate_windows(docs, shared, landmarks, size))
     places = later.groupBy(F.col("doc_id").alias("d")).agg(F.collect_list(F.col("at").cast("int")).alias("later"))
     marked = docs.select("doc_id", "text").join(places.hint("shuffle_hash"), F.col("doc_id") == F.col("d"), "left").select("doc_id", "text", "later")

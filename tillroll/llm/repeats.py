@@ -12,7 +12,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.words import Block, blocks, in_document, mix, repeated, stretch_hashes
@@ -26,7 +26,7 @@ def _longs(*columns: np.ndarray) -> list[pa.Array]:
 
 
 def landmark_rows(docs: DataFrame, landmarks: Landmarks) -> DataFrame:
-    """(key, doc_id) for the landmarks of each document; neighbours that share one give one row."""
+    """(key, doc_id) for the different landmarks of each document."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -36,7 +36,9 @@ def landmark_rows(docs: DataFrame, landmarks: Landmarks) -> DataFrame:
                 doc = b.doc[starts]
                 new = np.ones(len(keys), bool)
                 new[1:] = (place[1:] != place[:-1]) | (doc[1:] != doc[:-1])
-                yield pa.RecordBatch.from_arrays(_longs(keys[new], ids[doc[new] + b.first]), ["key", "doc_id"])
+                keys, doc = keys[new], doc[new]
+                _, before = repeated(in_document(keys, doc))
+                yield pa.RecordBatch.from_arrays(_longs(keys[~before], ids[doc[~before] + b.first]), ["key", "doc_id"])
 
     return docs.filter("doc_id IS NOT NULL").select("doc_id", "text").mapInArrow(run, "key long, doc_id long")
 
@@ -74,8 +76,10 @@ def candidate_windows(docs: DataFrame, shared: DataFrame, landmarks: Landmarks,
 
 
 def later_windows(windows: DataFrame) -> DataFrame:
-    """The windows that a document with a smaller id also holds: (doc_id, at, first_id)."""
-    new = windows.filter("NOT seen")
-    first = new.groupBy(F.col("hash_a").alias("a"), F.col("hash_b").alias("b")).agg(F.min("doc_id").alias("first_id"))
-    same = (F.col("hash_a") == F.col("a")) & (F.col("hash_b") == F.col("b")) & (F.col("doc_id") > F.col("first_id"))
-    return new.join(first, same).select("doc_id", "at", "first_id")
+    """The windows that a document with a smaller id also holds: (doc_id, at, first_id).
+
+    Each window is sorted to the documents that hold it, of which a task reads one at a time.
+    """
+    same = Window.partitionBy("hash_a", "hash_b").orderBy("doc_id")
+    found = windows.filter("NOT seen").withColumn("first_id", F.first("doc_id").over(same))
+    return found.filter("doc_id > first_id").select("doc_id", "at", "first_id")
