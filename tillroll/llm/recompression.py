@@ -143,7 +143,7 @@ def remove_repeated_windows(docs: DataFrame, size: int = WINDOW_WORDS) -> DataFr
     # Sorted by document, a landmark that lies elsewhere has a neighbour.
     order = Window.partitionBy("key").orderBy("doc_id")
     beside = F.coalesce(F.lag("doc_id").over(order), F.lead("doc_id").over(order))
-    shared = landmark_rows(docs, landmarks).withColumn("beside", beside).filter("beside IS NOT NULL").groupBy("doc_id").agg(F.collect_list("key").alias("keys"))
+    shared = landmark_rows(docs, landmarks, once=True).withColumn("beside", beside).filter("beside IS NOT NULL").groupBy("doc_id").agg(F.collect_list("key").alias("keys"))
     later = later_windows(candidate_windows(docs, shared, landmarks, size))
     places = later.groupBy(F.col("doc_id").alias("d")).agg(F.collect_list(F.col("at").cast("int")).alias("later"))
     marked = docs.select("doc_id", "text").join(places.hint("shuffle_hash"), F.col("doc_id") == F.col("d"), "left").select("doc_id", "text", "later")

@@ -25,8 +25,8 @@ def _longs(*columns: np.ndarray) -> list[pa.Array]:
     return [pa.array(c.view(np.int64) if c.dtype == np.uint64 else c.astype(np.int64)) for c in columns]
 
 
-def landmark_rows(docs: DataFrame, landmarks: Landmarks) -> DataFrame:
-    """(key, doc_id) for the different landmarks of each document."""
+def landmark_rows(docs: DataFrame, landmarks: Landmarks, once: bool = False) -> DataFrame:
+    """(key, doc_id) for the landmarks of each document; with ``once``, for the different ones only."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -36,9 +36,9 @@ def landmark_rows(docs: DataFrame, landmarks: Landmarks) -> DataFrame:
                 doc = b.doc[starts]
                 new = np.ones(len(keys), bool)
                 new[1:] = (place[1:] != place[:-1]) | (doc[1:] != doc[:-1])
-                keys, doc = keys[new], doc[new]
-                _, before = repeated(in_document(keys, doc))
-                yield pa.RecordBatch.from_arrays(_longs(keys[~before], ids[doc[~before] + b.first]), ["key", "doc_id"])
+                if once:
+                    new[new] = ~repeated(in_document(keys[new], doc[new]))[1]
+                yield pa.RecordBatch.from_arrays(_longs(keys[new], ids[doc[new] + b.first]), ["key", "doc_id"])
 
     return docs.filter("doc_id IS NOT NULL").select("doc_id", "text").mapInArrow(run, "key long, doc_id long")
 
