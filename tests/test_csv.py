@@ -35,7 +35,10 @@ LINES = [
 def test_upload_parsing(spark):
     lines = spark.createDataFrame(LINES, CSV_LINE_SCHEMA)
     classified = csv_upload.classify_lines(lines)
-    accepted = {r.line_no: r for r in csv_upload.accepted_records(classified).collect()}
+    rows = csv_upload.accepted_records(classified).collect()
+    # A wrong first line costs only itself, not the records after it.
+    assert [r.invoice for r in rows if r.file_name == "b.csv"] == ["1010"]
+    accepted = {r.line_no: r for r in rows if r.file_name == "a.csv"}
     assert sorted(accepted) == [2, 3, 12]
     r2 = accepted[2]
     assert r2.description == 'MUG, 7" SIZE'
@@ -52,8 +55,7 @@ def test_upload_parsing(spark):
         ("a.csv", 9): "field_count",
         ("a.csv", 10): "bad_timestamp",
         ("a.csv", 11): "field_count",
-        ("b.csv", 1): "bad_header",
-        ("b.csv", 2): "bad_header",
+        ("b.csv", 1): "field_count",
     }
     summary = {(r.file_name, r.reason): (r.rejected_lines, r.first_line_no) for r in csv_upload.reject_summary(csv_upload.rejected_lines(classified)).collect()}
     assert summary[("a.csv", "bad_timestamp")] == (2, 7)

@@ -90,3 +90,22 @@ def test_raw_loader_keeps_each_event_once_with_first_arrival(spark, feed_files):
     got = spark_rows(feed.events().select(*runner.EVENT_COLUMNS))
     want = spark_rows(distinct_events(events).select(*runner.EVENT_COLUMNS))
     assert got == want
+
+
+@pytest.mark.parametrize("name", ["quality", "raw"])
+def test_redelivery_after_midnight_counts_once(spark, name):
+    """An event delivered late in the evening and again in a later batch on the next day."""
+    line = ("536365", "85123A", "LANTERN", 6, "2010-12-01 08:26:00", "2.55", "17850", "France")  # made up for the test
+    source, root, staged = (tempfile.mkdtemp(prefix="tillroll-midnight-") for _ in range(3))
+    make = runner.raw_loader_view if name == "raw" else lambda: runner.quality_monitor_view(staging.code_list(None))
+    feed = runner.ViewRunner(spark, make(), source, root=root)
+    fields = ", ".join(f"{f.name} string" for f in runner.LINE_EVENT_SCHEMA)
+    for number, arrived in enumerate(["2010-12-01 23:55:00", "2010-12-02 00:05:00"]):
+        rows = spark.createDataFrame([tuple(map(str, (7, arrived, *line)))], fields)
+        path = os.path.join(staged, str(number))
+        rows.select([F.col(f.name).cast(f.dataType) for f in runner.LINE_EVENT_SCHEMA]).coalesce(1).write.parquet(path)
+        _feed_into(source, [path])
+        feed.run()
+    assert feed.events().count() == 1
+    if name == "quality":
+        assert feed.results().agg(F.sum("events")).first()[0] == 1

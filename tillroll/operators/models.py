@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tillroll import config
 from tillroll.functions.calendar import date_lit, week_start
+from tillroll.storage import written_table
 
 CHURN_CUTOFF = dt.date(2011, 9, 9)
 HORIZON_DAYS = 91
@@ -78,7 +79,8 @@ def customer_features(purchases: DataFrame, cutoff: dt.date) -> DataFrame:
         F.col("revenue_90").cast("double").alias("revenue_90"),
         F.col("orders_180").cast("double").alias("orders_180"),
         F.col("revenue_180").cast("double").alias("revenue_180"),
-        (F.col("revenue") / F.col("orders")).cast("double").alias("avg_order_value"),
+        # Lines without an invoice number count as one order here.
+        (F.col("revenue") / F.greatest("orders", F.lit(1))).cast("double").alias("avg_order_value"),
     )
     return out
 
@@ -115,7 +117,7 @@ def churn_prediction(
     """
     feats = customer_features(purchases, cutoff)
     future = future_revenue(purchases, cutoff, horizon_end)
-    data = (
+    data = written_table(
         feats.join(future, "customer_id", "left")
         .withColumn("churned", F.when(F.col("future_lines").isNull(), F.lit(1)).otherwise(F.lit(0)))
         .withColumn("label", F.col("churned").cast("double"))
@@ -208,16 +210,18 @@ def customer_kmeans_segments(dim_customer: DataFrame, k: int = 5, seed: int = 7)
     """Clusters of customers by scaled log recency, frequency and monetary value.
 
     Features are log1p of days since last purchase (shifted to be >= 0),
-    orders and revenue, standardised; k-means|| with a fixed seed.
+    orders and revenue, standardised; k-means|| with a fixed seed. A customer
+    without a dated purchase counts as long ago as the one that has waited longest.
     """
-    base = dim_customer.filter(F.col("recency_days").isNotNull())
-    feats = base.select(
+    longest = dim_customer.agg(F.coalesce(F.max("recency_days"), F.lit(0))).first()[0]
+    recency = F.coalesce("recency_days", F.lit(longest))
+    feats = dim_customer.select(
         "customer_id",
         "segment_label",
         "recency_days",
         "total_orders",
         "total_revenue",
-        F.log1p(F.greatest(F.col("recency_days"), F.lit(0)).cast("double")).alias("r"),
+        F.log1p(F.greatest(recency, F.lit(0)).cast("double")).alias("r"),
         F.log1p(F.col("total_orders").cast("double")).alias("f"),
         F.log1p(F.greatest(F.col("total_revenue"), F.lit(0)).cast("double")).alias("m"),
     )

@@ -25,11 +25,11 @@ def duplicate_line_report(raw: DataFrame) -> DataFrame:
 def customer_id_anomalies(raw: DataFrame) -> DataFrame:
     """Customer ids that are not plain ASCII digit strings, with their kind and row count."""
     cid = F.col("customer_id")
-    odd = raw.filter(cid.isNotNull() & ~cid.rlike("^[0-9]+$"))
+    odd = raw.filter(cid.isNotNull() & ~cid.rlike("^[0-9]+\\z"))
     kind = (
         F.when(F.trim(cid) == "", F.lit("blank"))
-        .when(cid.rlike("^ +[0-9]+ *$") | cid.rlike("^ *[0-9]+ +$"), F.lit("padded"))
-        .when(cid.rlike("^[0-9]+\\.0$"), F.lit("decimal_suffix"))
+        .when(cid.rlike("^ +[0-9]+ *\\z") | cid.rlike("^ *[0-9]+ +\\z"), F.lit("padded"))
+        .when(cid.rlike("^[0-9]+\\.0\\z"), F.lit("decimal_suffix"))
         .otherwise(F.lit("other"))
     )
     return odd.groupBy("customer_id").agg(F.count(F.lit(1)).alias("rows")).select(

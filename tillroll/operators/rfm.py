@@ -132,7 +132,7 @@ def rfm_scores(
 
 def rules_from_table(rules: DataFrame) -> list[Rule]:
     """Read the small segment-rules table into ordered rule tuples."""
-    rows = rules.orderBy("rule_no").limit(1000).collect()
+    rows = rules.orderBy("rule_no").collect()
     return [
         (r.rule_no, r.segment_label, r.r_min, r.r_max, r.f_min, r.f_max, r.m_min, r.m_max) for r in rows
     ]

@@ -16,8 +16,6 @@ from tillroll.functions.calendar import day_of_week0
 from tillroll.functions.text import is_blank, is_present, starts_with, trim_spaces
 from tillroll.schemas import RAW_COLUMNS
 
-_MAX_CODES = 10_000
-
 
 def code_list(excluded: DataFrame | Iterable[str] | None) -> list[str]:
     """The excluded stock codes as a list.
@@ -28,10 +26,7 @@ def code_list(excluded: DataFrame | Iterable[str] | None) -> list[str]:
     if excluded is None:
         return list(config.EXCLUDED_CODES)
     if isinstance(excluded, DataFrame):
-        rows = excluded.select("code").limit(_MAX_CODES + 1).collect()
-        if len(rows) > _MAX_CODES:
-            raise ValueError("the excluded-code table is too large to inline")
-        return [r.code for r in rows]
+        return [r.code for r in excluded.select("code").collect()]
     return list(excluded)
 
 

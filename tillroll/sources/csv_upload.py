@@ -47,23 +47,13 @@ def _blank_to_null(col: Column) -> Column:
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
-    """Each line with ``kind`` (header, skip, record, bad_header) and for records its fields and reason."""
+    """Each line with ``kind`` (skip for headers and empty lines, or record) and for records its fields and reason."""
     text = F.regexp_replace(F.col("line"), "\r\\z", "")
     text = F.when(F.col("line_no") == 1, F.regexp_replace(text, "^\ufeff", "")).otherwise(text)
     prepared = lines.select("file_name", "line_no", "line", text.alias("text"))
-    header_ok = (
-        prepared.filter(F.col("line_no") == 1)
-        .select("file_name", (F.col("text") == F.lit(HEADER)).alias("header_ok"))
-    )
-    with_header = prepared.join(header_ok, "file_name", "left")
-    kind = (
-        F.when(~F.coalesce(F.col("header_ok"), F.lit(False)), F.lit("bad_header"))
-        .when(F.col("line_no") == 1, F.lit("header"))
-        .when((F.col("text") == F.lit(HEADER)) | (F.col("text") == ""), F.lit("skip"))
-        .otherwise(F.lit("record"))
-    )
+    kind = F.when(F.col("text").isin(HEADER, ""), F.lit("skip")).otherwise(F.lit("record"))
     fields = F.transform(F.split(F.col("text"), _FIELD_SPLIT, -1), _unquote)
-    parsed = with_header.select("file_name", "line_no", "line", kind.alias("kind"), fields.alias("fields"))
+    parsed = prepared.select("file_name", "line_no", "line", kind.alias("kind"), fields.alias("fields"))
     qty = _blank_to_null(F.col("fields")[3])
     ts = _blank_to_null(F.col("fields")[4])
     price = _blank_to_null(F.col("fields")[5])
@@ -71,8 +61,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     bad_ts = ts.isNotNull() & (~ts.rlike(_TIMESTAMP) | ts.try_cast("timestamp_ntz").isNull())
     bad_price = price.isNotNull() & (~price.rlike(_PRICE) | price.try_cast("decimal(10,2)").isNull())
     reason = (
-        F.when(F.col("kind") == "bad_header", F.lit("bad_header"))
-        .when(F.col("kind") != "record", F.lit(None).cast("string"))
+        F.when(F.col("kind") != "record", F.lit(None).cast("string"))
         .when(F.size("fields") != len(RAW_COLUMNS), F.lit("field_count"))
         .when(bad_qty, F.lit("bad_quantity"))
         .when(bad_ts, F.lit("bad_timestamp"))

@@ -46,6 +46,8 @@ class FeedView:
     ``prepare`` turns de-duplicated events into the rows to store (adding
     ``part``); ``compute`` turns stored rows into result rows with ``part``;
     ``store_parts`` lists the store partitions a result partition needs.
+    ``part_by_arrival`` says that ``part`` depends on when an event was delivered, so
+    that a second delivery may belong elsewhere: the ids of the whole store are checked.
     """
 
     name: str
@@ -54,6 +56,7 @@ class FeedView:
     part_type: T.DataType
     store_parts: Callable[[list], list] = field(default=lambda parts: list(parts))
     result_parts: Callable[[DataFrame], DataFrame] | None = None
+    part_by_arrival: bool = False
 
 
 STATE_DIR_CONF = "tillroll.stream.state.dir"
@@ -134,22 +137,21 @@ class ViewRunner:
             rows.unpersist()
 
     def _apply(self, rows: DataFrame) -> None:
-        # A delivery's store partition depends only on the line's values, which
-        # every delivery repeats, so earlier copies can only sit in the
-        # partitions this batch writes to: only those are read (partition pruning).
-        batch_parts = [r.part for r in rows.select("part").distinct().collect()]
         stored = self._read(self.store, self.store_schema())
-        known = [p for p in batch_parts if p is not None]
-        in_parts = F.col("part").isin(known) if known else F.lit(False)
-        if len(known) < len(batch_parts):
-            in_parts = in_parts | F.col("part").isNull()
-        stored_ids = stored.filter(in_parts).select("event_id")
-        batch_ids = rows.select("event_id")
-        # Ids of this batch already stored: a small set, found without shuffling the store.
-        seen = stored_ids.join(F.broadcast(batch_ids), "event_id", "left_semi")
+        if not self.view.part_by_arrival:
+            # Every delivery of a line repeats its values, so earlier copies can only sit in
+            # the partitions this batch writes to: only those are read (partition pruning).
+            batch_parts = [r.part for r in rows.select("part").distinct().collect()]
+            known = [p for p in batch_parts if p is not None]
+            in_parts = F.col("part").isin(known) if known else F.lit(False)
+            if len(known) < len(batch_parts):
+                in_parts = in_parts | F.col("part").isNull()
+            stored = stored.filter(in_parts)
+        # The ids of this batch that are stored already. Spark broadcasts the batch's ids if they are few.
+        seen = stored.select("event_id").join(rows.select("event_id"), "event_id", "left_semi")
         new = rows.join(seen, "event_id", "left_anti")
-        # One writer per touched partition: one new file each, not one per task and partition.
-        new.repartition("part").write.mode("append").partitionBy("part").parquet(self.store)
+        # Few files for each partition; a large one is split among tasks.
+        new.hint("rebalance", F.col("part")).write.mode("append").partitionBy("part").parquet(self.store)
         if self.view.compute is None:
             return
         touched = rows if self.view.result_parts is None else self.view.result_parts(rows)
@@ -158,7 +160,7 @@ class ViewRunner:
             return
         needed = self.view.store_parts(parts)
         events = self._read(self.store, self.store_schema()).filter(F.col("part").isin(needed))
-        out = self.view.compute(events).filter(F.col("part").isin(parts)).repartition("part")
+        out = self.view.compute(events).filter(F.col("part").isin(parts)).hint("rebalance", F.col("part"))
         (
             out.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -256,13 +258,14 @@ def quality_monitor_view(codes: list[str]) -> FeedView:
         prepare=lambda ev: ev.withColumn("part", _day_parts(F.col("first_arrived_at"))),
         compute=lambda ev: views.quality_monitor(ev, codes),
         part_type=T.DateType(),
+        part_by_arrival=True,
     )
 
 
 def raw_loader_view() -> FeedView:
     return FeedView(
         "line_events_to_raw",
-        prepare=lambda ev: ev.select(*EVENT_COLUMNS).withColumn("part", _day_parts(F.col("first_arrived_at"))),
+        prepare=lambda ev: ev.select(*EVENT_COLUMNS).withColumn("part", _day_parts(F.col("invoicedate"))),
         compute=None,
         part_type=T.DateType(),
     )
