@@ -105,13 +105,13 @@ def quality_issue_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def cleaning_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of raw, staged, purchase and return tables with shares of raw."""
     inp = Inputs(spark, data_dir)
-    return profiling.cleaning_retention(inp.raw(), inp.stg(), inp.purchases(), inp.returns())
+    return profiling.cleaning_retention(staging.lines_with_validity(inp.raw(), inp.codes()))
 
 
 def layer_revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines, units and value of each layer."""
     inp = Inputs(spark, data_dir)
-    return profiling.layer_revenue_reconciliation(inp.raw(), inp.stg(), inp.purchases(), inp.returns(), inp.fact())
+    return profiling.layer_revenue_reconciliation(staging.lines_with_validity(inp.raw(), inp.codes()))
 
 
 def guest_share_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -208,7 +208,7 @@ def country_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue, orders and customers per current segment."""
     inp = Inputs(spark, data_dir)
-    return reports.segment_monthly_revenue(inp.export_sales(), inp.calendar())
+    return reports.segment_monthly_revenue(inp.fact(), inp.dim_customer(), inp.calendar())
 
 
 def returns_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -236,20 +236,19 @@ def customer_order_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def net_revenue_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchases netted against returns per customer."""
-    inp = Inputs(spark, data_dir)
-    return customers.net_revenue_by_customer(inp.purchases(), inp.returns())
+    return customers.net_revenue_by_customer(Inputs(spark, data_dir).stg())
 
 
 def customer_profile_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """One wide profile row per scored customer."""
     inp = Inputs(spark, data_dir)
-    return customers.customer_profile_wide(inp.dim_customer(), inp.purchases(), inp.returns())
+    return customers.customer_profile_wide(inp.dim_customer(), inp.stg())
 
 
 def segment_return_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gross purchases, returns and return rate per current segment."""
     inp = Inputs(spark, data_dir)
-    return customers.segment_return_rates(inp.dim_customer(), inp.purchases(), inp.returns())
+    return customers.segment_return_rates(inp.dim_customer(), inp.stg())
 
 
 def first_purchase_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -297,8 +296,7 @@ def top_products_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def return_rate_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units returned against units sold per product."""
-    inp = Inputs(spark, data_dir)
-    return products.return_rate_by_product(inp.purchases(), inp.returns())
+    return products.return_rate_by_product(Inputs(spark, data_dir).stg())
 
 
 def repeat_purchase_rate_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -328,7 +326,8 @@ def description_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_product_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five top products per current segment."""
-    return products.segment_product_mix(Inputs(spark, data_dir).export_sales())
+    inp = Inputs(spark, data_dir)
+    return products.segment_product_mix(inp.fact(), inp.dim_customer())
 
 
 def basket_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:

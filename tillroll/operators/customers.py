@@ -19,45 +19,42 @@ from tillroll.functions.calendar import month_start
 from tillroll.functions.exact import pct
 from tillroll.operators.ranking import ranked_within_groups, top_k_per_group
 from tillroll.operators.rfm import rfm_scores, snapshot_dim_customers
+from tillroll.operators.staging import is_purchase, is_return_or_cancellation
 
 
 def _month_index(col):
     return F.year(col) * F.lit(12) + F.month(col)
 
 
-def customer_first_dates(purchases: DataFrame) -> DataFrame:
-    """Each customer's earliest invoice date (dated lines only)."""
-    return (
-        purchases.filter(F.col("invoice_date").isNotNull())
-        .groupBy("customer_id")
-        .agg(F.min("invoice_date").alias("first_date"))
-    )
+def customer_months(purchases: DataFrame) -> DataFrame:
+    """Revenue per (customer, month) of dated purchase lines, with the customer's first month.
 
-
-def customer_month_activity(purchases: DataFrame) -> DataFrame:
-    """Revenue per (customer, month) of dated purchase lines."""
-    return (
+    The window runs over a customer's months, never over their lines.
+    """
+    months = (
         purchases.filter(F.col("invoice_date").isNotNull())
         .groupBy("customer_id", month_start(F.col("invoice_date")).alias("month_start"))
         .agg(F.sum("line_revenue").alias("revenue"))
     )
+    return months.withColumn("first_month", F.min("month_start").over(Window.partitionBy("customer_id")))
 
 
 def customer_cohort_retention(purchases: DataFrame) -> DataFrame:
     """Active customers and revenue of each first-purchase-month cohort in each later month."""
-    firsts = customer_first_dates(purchases).select(
-        "customer_id", month_start(F.col("first_date")).alias("cohort_month")
-    )
-    activity = customer_month_activity(purchases).join(firsts, "customer_id")
-    cohort_sizes = firsts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
-    cells = activity.groupBy(
-        "cohort_month",
-        (_month_index(F.col("month_start")) - _month_index(F.col("cohort_month"))).cast("int").alias("months_since"),
-    ).agg(
-        F.count(F.lit(1)).alias("active_customers"),
-        F.sum("revenue").cast("decimal(28,2)").alias("revenue"),
+    cells = (
+        customer_months(purchases)
+        .groupBy(
+            F.col("first_month").alias("cohort_month"),
+            (_month_index(F.col("month_start")) - _month_index(F.col("first_month"))).cast("int").alias("months_since"),
+        )
+        .agg(
+            F.count(F.lit(1)).alias("active_customers"),
+            F.sum("revenue").cast("decimal(28,2)").alias("revenue"),
+        )
     )
-    return cells.join(cohort_sizes, "cohort_month").select(
+    # The whole cohort is active in its first month.
+    size = F.max(F.when(F.col("months_since") == 0, F.col("active_customers"))).over(Window.partitionBy("cohort_month"))
+    return cells.withColumn("cohort_size", size).select(
         "cohort_month",
         "months_since",
         "cohort_size",
@@ -69,12 +66,8 @@ def customer_cohort_retention(purchases: DataFrame) -> DataFrame:
 
 def new_vs_returning_monthly(purchases: DataFrame) -> DataFrame:
     """Per month, first-time and returning buying customers and their revenue."""
-    firsts = customer_first_dates(purchases).select(
-        "customer_id", month_start(F.col("first_date")).alias("first_month")
-    )
-    activity = customer_month_activity(purchases).join(firsts, "customer_id")
     is_new = F.col("month_start") == F.col("first_month")
-    return activity.groupBy("month_start").agg(
+    return customer_months(purchases).groupBy("month_start").agg(
         F.count(F.when(is_new, F.lit(1))).alias("new_customers"),
         F.count(F.when(~is_new, F.lit(1))).alias("returning_customers"),
         F.coalesce(F.sum(F.when(is_new, F.col("revenue"))), F.lit(0)).cast("decimal(28,2)").alias("new_revenue"),
@@ -115,18 +108,13 @@ def customer_order_gaps(purchases: DataFrame) -> DataFrame:
     )
 
 
-def net_revenue_by_customer(purchases: DataFrame, returns: DataFrame) -> DataFrame:
-    """Gross purchases netted against signed returns per identified customer."""
-    zero = F.lit(0).cast("decimal(18,2)")
-    both = purchases.select(
-        "customer_id", F.col("line_revenue").alias("gross"), zero.alias("ret"), F.lit(0).alias("ret_line")
-    ).unionByName(
-        returns.select("customer_id", zero.alias("gross"), F.col("line_revenue").alias("ret"), F.lit(1).alias("ret_line"))
-    )
-    agg = both.groupBy("customer_id").agg(
-        F.coalesce(F.sum("gross"), F.lit(0)).cast("decimal(28,2)").alias("gross_revenue"),
-        F.coalesce(F.sum("ret"), F.lit(0)).cast("decimal(28,2)").alias("returns_value"),
-        F.sum("ret_line").cast("bigint").alias("return_lines"),
+def net_revenue_by_customer(stg: DataFrame) -> DataFrame:
+    """Gross purchases netted against signed returns per identified customer, from the staged lines."""
+    returned = is_return_or_cancellation()
+    agg = stg.filter(is_purchase() | returned).groupBy("customer_id").agg(
+        F.coalesce(F.sum(F.when(~returned, F.col("line_revenue"))), F.lit(0)).cast("decimal(28,2)").alias("gross_revenue"),
+        F.coalesce(F.sum(F.when(returned, F.col("line_revenue"))), F.lit(0)).cast("decimal(28,2)").alias("returns_value"),
+        F.count(F.when(returned, F.lit(1))).alias("return_lines"),
     )
     return agg.select(
         "customer_id",
@@ -137,34 +125,40 @@ def net_revenue_by_customer(purchases: DataFrame, returns: DataFrame) -> DataFra
     )
 
 
-def customer_profile_wide(dim_customer: DataFrame, purchases: DataFrame, returns: DataFrame) -> DataFrame:
-    """One wide row per scored customer: segment, gross and returned value, favourite product, breadth."""
-    returned = returns.groupBy("customer_id").agg(F.sum("line_revenue").alias("returns_value"))
-    per_product = purchases.groupBy("customer_id", "stock_code").agg(F.sum("quantity").alias("units"))
-    products = per_product.groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("distinct_products"),
-        # Most units first, then the smallest code: the minimum of (-units, code).
-        F.min(F.struct((-F.col("units")).alias("neg_units"), F.col("stock_code"))).alias("_fav"),
+def customer_profile_wide(dim_customer: DataFrame, stg: DataFrame) -> DataFrame:
+    """One wide row per scored customer: segment, gross and returned value, favourite product, breadth.
+
+    The staged lines are summed per (customer, product, country) once; every measure
+    comes from those sums. A customer's country list is bounded by the countries.
+    """
+    bought = is_purchase()
+    cells = stg.filter(bought | is_return_or_cancellation()).groupBy("customer_id", "stock_code", "country").agg(
+        F.sum(F.when(bought, F.col("quantity"))).alias("units"),
+        F.sum(F.when(~bought, F.col("line_revenue"))).alias("returned"),
+    )
+    was_bought = F.col("units").isNotNull()
+    per_product = cells.groupBy("customer_id", "stock_code").agg(
+        F.sum("units").alias("units"),
+        F.sum("returned").alias("returned"),
+        F.collect_set(F.when(was_bought, F.col("country"))).alias("countries"),
     )
-    countries = (
-        purchases.filter(F.col("country").isNotNull())
-        .groupBy("customer_id", "country")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .groupBy("customer_id")
-        .agg(F.count(F.lit(1)).alias("line_countries"))
+    measures = per_product.groupBy("customer_id").agg(
+        F.sum("returned").alias("returns_value"),
+        F.count("units").alias("distinct_products"),
+        # Most units first, then the smallest code: the minimum of (-units, code).
+        F.min(F.when(was_bought, F.struct((-F.col("units")).alias("neg_units"), F.col("stock_code")))).alias("favourite"),
+        F.size(F.array_distinct(F.flatten(F.collect_set("countries")))).alias("line_countries"),
     )
     return (
         dim_customer.select("customer_id", "segment_label", "total_revenue")
-        .join(returned, "customer_id", "left")
-        .join(products, "customer_id", "left")
-        .join(countries, "customer_id", "left")
+        .join(measures, "customer_id", "left")
         .select(
             "customer_id",
             "segment_label",
             "total_revenue",
             F.coalesce(F.col("returns_value"), F.lit(0)).cast("decimal(28,2)").alias("returns_value"),
             F.coalesce(F.col("distinct_products"), F.lit(0)).cast("bigint").alias("distinct_products"),
-            F.col("_fav.stock_code").alias("favourite_stock_code"),
+            F.col("favourite.stock_code").alias("favourite_stock_code"),
             F.coalesce(F.col("line_countries"), F.lit(0)).cast("bigint").alias("line_countries"),
         )
     )
@@ -300,14 +294,13 @@ def monthly_rfm_snapshots(
     )
 
 
-
-def segment_return_rates(dim_customer: DataFrame, purchases: DataFrame, returns: DataFrame) -> DataFrame:
+def segment_return_rates(dim_customer: DataFrame, stg: DataFrame) -> DataFrame:
     """Gross purchases, returns and the return rate of each current segment.
 
     Customers are netted first (one row each), then joined to their segment;
     customers with only returns have no segment and form the NULL group.
     """
-    netted = net_revenue_by_customer(purchases, returns)
+    netted = net_revenue_by_customer(stg)
     segments = dim_customer.select("customer_id", "segment_label")
     per = netted.join(segments, "customer_id", "left").groupBy("segment_label").agg(
         F.count(F.lit(1)).alias("customers"),

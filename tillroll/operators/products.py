@@ -15,6 +15,7 @@ from tillroll import config
 from tillroll.functions.calendar import date_lit, month_start
 from tillroll.functions.exact import pct
 from tillroll.operators.ranking import top_k_per_group
+from tillroll.operators.staging import is_purchase, is_return_or_cancellation
 
 
 def top_products_by_country(purchases: DataFrame, k: int = 10) -> DataFrame:
@@ -27,22 +28,13 @@ def top_products_by_country(purchases: DataFrame, k: int = 10) -> DataFrame:
     return top.select("country", "product_rank", "stock_code", "revenue", "units")
 
 
-def return_rate_by_product(purchases: DataFrame, returns: DataFrame) -> DataFrame:
+def return_rate_by_product(stg: DataFrame) -> DataFrame:
     """Units returned against units sold per product, products with only returns included."""
-    both = purchases.select(
-        "stock_code", F.col("quantity").alias("sold"), F.lit(0).cast("long").alias("returned"), F.lit(0).alias("ret_line")
-    ).unionByName(
-        returns.select(
-            "stock_code",
-            F.lit(0).cast("long").alias("sold"),
-            F.when(F.col("quantity") < 0, -F.col("quantity")).otherwise(F.lit(0)).cast("long").alias("returned"),
-            F.lit(1).alias("ret_line"),
-        )
-    )
-    agg = both.groupBy("stock_code").agg(
-        F.coalesce(F.sum("sold"), F.lit(0)).cast("bigint").alias("sold_units"),
-        F.coalesce(F.sum("returned"), F.lit(0)).cast("bigint").alias("returned_units"),
-        F.sum("ret_line").cast("bigint").alias("return_lines"),
+    returned = is_return_or_cancellation()
+    agg = stg.filter(is_purchase() | returned).groupBy("stock_code").agg(
+        F.coalesce(F.sum(F.when(~returned, F.col("quantity"))), F.lit(0)).cast("bigint").alias("sold_units"),
+        F.coalesce(F.sum(F.when(F.col("quantity") < 0, -F.col("quantity"))), F.lit(0)).cast("bigint").alias("returned_units"),
+        F.count(F.when(returned, F.lit(1))).alias("return_lines"),
     )
     return agg.select(
         "stock_code",
@@ -117,41 +109,39 @@ def slow_moving_products(
     )
 
 
-def median_prices(purchases: DataFrame) -> DataFrame:
-    """Exact median unit price per product, as the sum of the two middle values.
+def prices_with_median(purchases: DataFrame) -> DataFrame:
+    """Each product's distinct prices with ``median2``, twice the exact median price of its lines.
 
     Lines are first counted per (product, price); the ordered window then
     runs over distinct prices only, so a product sold a billion times costs
-    as much as its price list. ``median2`` is twice the median (exact).
+    as much as its price list. Twice the median is the sum of the two middle values.
     """
     counts = purchases.filter(F.col("unit_price").isNotNull()).groupBy("stock_code", "unit_price").agg(
         F.count(F.lit(1)).alias("n")
     )
-    w = Window.partitionBy("stock_code").orderBy("unit_price")
-    cum = counts.withColumn("cum", F.sum("n").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))).withColumn(
-        "total", F.sum("n").over(Window.partitionBy("stock_code"))
-    )
+    product = Window.partitionBy("stock_code")
+    upto = product.orderBy("unit_price").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cum = counts.withColumn("cum", F.sum("n").over(upto)).withColumn("total", F.sum("n").over(product))
     lo_rank = F.floor((F.col("total") + F.lit(1)) / F.lit(2))
     hi_rank = F.floor(F.col("total") / F.lit(2)) + F.lit(1)
 
-    def covers(rank):
-        return (F.col("cum") - F.col("n") < rank) & (F.col("cum") >= rank)
+    def price_at(rank):
+        covers = (F.col("cum") - F.col("n") < rank) & (F.col("cum") >= rank)
+        return F.max(F.when(covers, F.col("unit_price"))).over(product)
 
-    return cum.groupBy("stock_code").agg(
-        (F.max(F.when(covers(lo_rank), F.col("unit_price"))) + F.max(F.when(covers(hi_rank), F.col("unit_price")))).alias(
-            "median2"
-        )
-    )
+    return cum.select("stock_code", "unit_price", (price_at(lo_rank) + price_at(hi_rank)).alias("median2"))
 
 
 def price_outliers(purchases: DataFrame, factor: int = 5) -> DataFrame:
-    """Purchase lines priced above ``factor`` x or below 1/``factor`` of the product's median."""
-    med = median_prices(purchases)
-    joined = purchases.join(med, "stock_code")
+    """Purchase lines priced above ``factor`` x or below 1/``factor`` of the product's median.
+
+    Whether a price is an outlier is decided once per (product, price); only those
+    few pairs are joined to the lines.
+    """
     price = F.col("unit_price")
     outlier = (price * F.lit(2) > F.col("median2") * F.lit(factor)) | (price * F.lit(2 * factor) < F.col("median2"))
     median = F.col("median2").cast("double") / F.lit(2.0)
-    return joined.filter(outlier).select(
+    return purchases.join(prices_with_median(purchases).filter(outlier), ["stock_code", "unit_price"]).select(
         "invoice_id",
         "stock_code",
         "invoice_ts",
@@ -183,11 +173,17 @@ def description_variants(raw: DataFrame) -> DataFrame:
     )
 
 
-def segment_product_mix(sales: DataFrame, k: int = 5) -> DataFrame:
-    """The ``k`` products with most revenue in each current customer segment."""
-    per = sales.groupBy("segment_label", "stock_code").agg(
-        F.sum("line_revenue").cast("decimal(28,2)").alias("revenue"),
-        F.count_distinct("customer_id").alias("customers"),
+def segment_product_mix(fact: DataFrame, dim_customer: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` products with most revenue in each current customer segment.
+
+    Sales are summed per (customer, product) before they meet the segments, so each
+    joined row is one buyer of the product.
+    """
+    bought = fact.groupBy("customer_id", "stock_code").agg(F.sum("line_revenue").alias("revenue"))
+    segments = dim_customer.select("customer_id", "segment_label")
+    per = bought.join(segments, "customer_id", "left").groupBy("segment_label", "stock_code").agg(
+        F.sum("revenue").cast("decimal(28,2)").alias("revenue"),
+        F.count(F.lit(1)).alias("customers"),
     )
     per = per.withColumn("_segment_revenue", F.sum("revenue").over(Window.partitionBy("segment_label")))
     top = top_k_per_group(per, ["segment_label"], [F.col("revenue").desc(), F.col("stock_code").asc()], k, "product_rank")

@@ -6,12 +6,13 @@ small exchange, a final aggregate.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.calendar import month_start
 from tillroll.functions.exact import pct
 from tillroll.functions.text import is_blank
+from tillroll.operators.staging import is_purchase, is_return_or_cancellation
 
 QUALITY_ISSUES = (
     "missing_customer_id",
@@ -81,49 +82,67 @@ def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def cleaning_retention(raw: DataFrame, stg: DataFrame, purchases: DataFrame, returns: DataFrame) -> DataFrame:
-    """Rows reaching each staging table, as counts and shares of the raw rows."""
-    counts = row_counts(
+def layer_totals(lines: DataFrame, layers: dict[str, Column]) -> DataFrame:
+    """Lines, units and value of each named layer, a layer being the lines its condition holds for.
+
+    One pass over the lines serves every layer.
+    """
+    value = F.col("quantity").cast("decimal(20,0)") * F.col("unit_price")
+    totals = lines.agg(
+        *[
+            F.struct(
+                F.lit(name).alias("layer"),
+                F.count(F.when(member, F.lit(1))).alias("lines"),
+                F.sum(F.when(member, F.col("quantity"))).cast("bigint").alias("units"),
+                F.sum(F.when(member, value)).cast("decimal(38,2)").alias("value"),
+            ).alias(f"layer_{i}")
+            for i, (name, member) in enumerate(layers.items())
+        ]
+    )
+    return totals.select(F.inline(F.array(*totals.columns)))
+
+
+def cleaning_retention(lines: DataFrame) -> DataFrame:
+    """Rows reaching each staging table, as counts and shares of the raw rows.
+
+    ``lines`` are all raw lines with ``is_valid`` (see ``staging.lines_with_validity``).
+    """
+    valid = F.col("is_valid")
+    counts = layer_totals(
+        lines,
         {
-            "RAW.RAW_TRANSACTIONS": raw,
-            "STAGING.STG_TRANSACTIONS": stg,
-            "STAGING.STG_PURCHASES": purchases,
-            "STAGING.STG_RETURNS": returns,
-        }
+            "RAW.RAW_TRANSACTIONS": F.lit(True),
+            "STAGING.STG_TRANSACTIONS": valid,
+            "STAGING.STG_PURCHASES": valid & is_purchase(),
+            "STAGING.STG_RETURNS": valid & is_return_or_cancellation(),
+        },
     )
-    raw_total = raw.agg(F.count(F.lit(1)).alias("raw_rows"))
-    # A one-row side: the join is a broadcast of a single row.
-    return counts.crossJoin(F.broadcast(raw_total)).select(
-        "table_name",
-        "row_count",
-        pct(F.col("row_count"), F.col("raw_rows"), precision=5).alias("pct_of_raw"),
+    # The raw table holds every line, so its count is the greatest of the four.
+    raw_rows = F.max("lines").over(Window.partitionBy())
+    return counts.select(
+        F.col("layer").alias("table_name"),
+        F.col("lines").alias("row_count"),
+        pct(F.col("lines"), raw_rows, precision=5).alias("pct_of_raw"),
     )
 
 
-def layer_revenue_reconciliation(
-    raw: DataFrame, stg: DataFrame, purchases: DataFrame, returns: DataFrame, fact: DataFrame
-) -> DataFrame:
-    """Lines, units and value per layer, to catch lost or doubled rows."""
+def layer_revenue_reconciliation(lines: DataFrame) -> DataFrame:
+    """Lines, units and value per layer; the sales fact holds exactly the purchases.
 
-    def measures(df: DataFrame, layer: str, value) -> DataFrame:
-        return df.agg(
-            F.count(F.lit(1)).alias("lines"),
-            F.sum("quantity").cast("bigint").alias("units"),
-            F.sum(value).cast("decimal(38,2)").alias("value"),
-        ).select(F.lit(layer).alias("layer"), "lines", "units", "value")
-
-    raw_value = F.col("quantity").cast("decimal(20,0)") * F.col("price")
-    parts = [
-        measures(raw, "raw", raw_value),
-        measures(stg, "staged", F.col("line_revenue")),
-        measures(purchases, "purchases", F.col("line_revenue")),
-        measures(returns, "returns", F.col("line_revenue")),
-        measures(fact, "fact", F.col("line_revenue")),
-    ]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    ``lines`` are all raw lines with ``is_valid`` (see ``staging.lines_with_validity``).
+    """
+    valid = F.col("is_valid")
+    purchases = valid & is_purchase()
+    return layer_totals(
+        lines,
+        {
+            "raw": F.lit(True),
+            "staged": valid,
+            "purchases": purchases,
+            "returns": valid & is_return_or_cancellation(),
+            "fact": purchases,
+        },
+    )
 
 
 def guest_share_monthly(raw: DataFrame) -> DataFrame:

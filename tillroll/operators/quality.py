@@ -38,13 +38,21 @@ def customer_id_anomalies(raw: DataFrame) -> DataFrame:
 
 
 def invoice_integrity(raw: DataFrame) -> DataFrame:
-    """Invoices whose lines disagree on customer, country or time."""
-    lines = raw.filter(F.col("invoice").isNotNull())
-    agg = lines.groupBy("invoice").agg(
+    """Invoices whose lines disagree on customer, country or time.
+
+    Equal lines are counted first, which leaves about one row per invoice for the
+    distinct counts.
+    """
+    headers = (
+        raw.filter(F.col("invoice").isNotNull())
+        .groupBy("invoice", "customer_id", "country", "invoicedate")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    agg = headers.groupBy("invoice").agg(
         F.count_distinct("customer_id").alias("customers"),
         F.count_distinct("country").alias("countries"),
         F.count_distinct("invoicedate").alias("timestamps"),
-        F.count(F.lit(1)).alias("lines"),
+        F.sum("n").alias("lines"),
     )
     return agg.filter((F.col("customers") > 1) | (F.col("countries") > 1) | (F.col("timestamps") > 1))
 
@@ -60,8 +68,9 @@ def country_variants(raw: DataFrame) -> DataFrame:
 def cancellation_original_match(returns: DataFrame, purchases: DataFrame) -> DataFrame:
     """Each cancelled line with the latest earlier purchase of the same product by the same customer.
 
-    An as-of join: purchases are first reduced to one row per (customer,
-    product, time) holding the greatest invoice, then cancellations and
+    An as-of join: purchases of a (customer, product) without a cancellation are left
+    out, the others reduced to one row per (customer, product, time) holding the
+    greatest invoice; then cancellations and
     purchases are merged in time order per (customer, product), and each
     cancellation takes the last purchase seen so far. A purchase at the same
     time as the cancellation counts as earlier.
@@ -75,8 +84,10 @@ def cancellation_original_match(returns: DataFrame, purchases: DataFrame) -> Dat
         F.col("quantity").alias("cancel_quantity"),
         F.lit(None).cast("struct<invoice_id:string,quantity:bigint,ts:timestamp_ntz>").alias("purchase"),
     )
+    cancelled = cancels.select("customer_id", "stock_code").distinct()
     latest = (
         purchases.filter(F.col("invoice_ts").isNotNull())
+        .join(cancelled, ["customer_id", "stock_code"], "left_semi")
         .groupBy("customer_id", "stock_code", F.col("invoice_ts").alias("ts"))
         .agg(F.max(F.struct("invoice_id", "quantity")).alias("best"))
         .select(

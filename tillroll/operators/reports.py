@@ -120,17 +120,22 @@ def country_summary(dim_customer: DataFrame) -> DataFrame:
     )
 
 
-def segment_monthly_revenue(sales: DataFrame, calendar: DataFrame) -> DataFrame:
+def segment_monthly_revenue(fact: DataFrame, dim_customer: DataFrame, calendar: DataFrame) -> DataFrame:
     """Revenue, orders and customers per calendar month and current segment.
 
-    The calendar is a bounded dimension (one row a day), broadcast to the sales.
+    Sales are summed per (customer, invoice, day) before any join. The calendar
+    is a bounded dimension (one row a day), broadcast to them.
     """
-    cal = calendar.select(F.col("date_key"), "year", "month")
-    joined = sales.join(F.broadcast(cal), sales["invoice_date"] == cal["date_key"], "inner")
-    return joined.groupBy("year", "month", "segment_label").agg(
-        F.sum("line_revenue").cast("decimal(28,2)").alias("revenue"),
-        F.count_distinct("invoice_id").alias("orders"),
-        F.count_distinct("customer_id").alias("customers"),
+    orders = fact.groupBy("customer_id", "invoice_id", "date_key").agg(F.sum("line_revenue").alias("revenue"))
+    return (
+        orders.join(F.broadcast(calendar.select("date_key", "year", "month")), "date_key")
+        .join(dim_customer.select("customer_id", "segment_label"), "customer_id", "left")
+        .groupBy("year", "month", "segment_label")
+        .agg(
+            F.sum("revenue").cast("decimal(28,2)").alias("revenue"),
+            F.count_distinct("invoice_id").alias("orders"),
+            F.count_distinct("customer_id").alias("customers"),
+        )
     )
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll import config
@@ -42,9 +42,9 @@ def greatest_value(df: DataFrame, keys: Sequence[str], value: str, alias: str) -
     return pairs.groupBy(*keys).agg(F.max(value).alias(alias))
 
 
-def customer_invoice_totals(purchases: DataFrame, extra_keys: Sequence[str] = ()) -> DataFrame:
+def customer_invoice_totals(purchases: DataFrame) -> DataFrame:
     """Purchases summed per (customer, invoice): the first aggregation level (numeric only)."""
-    return purchases.groupBy(*extra_keys, "customer_id", "invoice_id").agg(
+    return purchases.groupBy("customer_id", "invoice_id").agg(
         F.min("invoice_date").alias("first_date"),
         F.max("invoice_date").alias("last_date"),
         F.count(F.lit(1)).alias("lines"),
@@ -53,39 +53,45 @@ def customer_invoice_totals(purchases: DataFrame, extra_keys: Sequence[str] = ()
     )
 
 
-def metrics_from_invoices(
-    invoices: DataFrame, countries: DataFrame, as_of: Column, extra_keys: Sequence[str] = ()
-) -> DataFrame:
-    """Per-customer metrics from (customer, invoice) totals and each customer's greatest country.
-
-    ``as_of`` may be a column (one per snapshot).
-    """
-    agg = invoices.groupBy(*extra_keys, "customer_id").agg(
-        F.min("first_date").alias("first_purchase_date"),
-        F.max("last_date").alias("last_purchase_date"),
-        F.count("invoice_id").alias("total_orders"),
-        F.sum("units").cast("bigint").alias("total_units"),
-        F.sum("revenue").cast("decimal(28,2)").alias("total_revenue"),
-        F.sum("lines").alias("_lines"),
+def merged_invoice_totals(totals: DataFrame) -> DataFrame:
+    """(customer, invoice) totals that may hold a pair several times, with one row per pair."""
+    return totals.groupBy("customer_id", "invoice_id").agg(
+        F.min("first_date").alias("first_date"),
+        F.max("last_date").alias("last_date"),
+        F.sum("lines").alias("lines"),
+        F.sum("units").alias("units"),
+        F.sum("revenue").alias("revenue"),
     )
-    keys = [*extra_keys, "customer_id"]
-    # Both sides come from the same lines: rename the keys to keep the join unambiguous.
-    right = countries.select(*[F.col(k).alias(f"_c_{k}") for k in keys], "primary_country")
-    cond = [agg[k].eqNullSafe(right[f"_c_{k}"]) for k in keys]
-    agg = agg.join(right, cond, "left").drop(*[f"_c_{k}" for k in keys])
-    return agg.select(
-        *extra_keys,
+
+
+def _derived_metrics(totals: DataFrame, as_of: Column, *keep: str) -> DataFrame:
+    """Customer totals in the columns of the customer metrics: mean line, recency and tenure added."""
+    return totals.select(
+        *keep,
         "customer_id",
         "primary_country",
-        "first_purchase_date",
-        "last_purchase_date",
-        "total_orders",
-        "total_units",
-        "total_revenue",
-        round_ratio(F.col("total_revenue"), F.col("_lines"), 2, precision=18).alias("avg_line_value"),
-        F.datediff(as_of, F.col("last_purchase_date")).cast("int").alias("recency_days"),
-        F.datediff(F.col("last_purchase_date"), F.col("first_purchase_date")).cast("int").alias("tenure_days"),
+        F.col("first_date").alias("first_purchase_date"),
+        F.col("last_date").alias("last_purchase_date"),
+        F.col("orders").alias("total_orders"),
+        F.col("units").cast("bigint").alias("total_units"),
+        F.col("revenue").cast("decimal(28,2)").alias("total_revenue"),
+        round_ratio(F.col("revenue").cast("decimal(28,2)"), F.col("lines"), 2, precision=18).alias("avg_line_value"),
+        F.datediff(as_of, F.col("last_date")).cast("int").alias("recency_days"),
+        F.datediff(F.col("last_date"), F.col("first_date")).cast("int").alias("tenure_days"),
+    )
+
+
+def metrics_from_invoices(invoices: DataFrame, countries: DataFrame, as_of: Column) -> DataFrame:
+    """Per-customer metrics from (customer, invoice) totals and each customer's greatest country."""
+    totals = invoices.groupBy("customer_id").agg(
+        F.min("first_date").alias("first_date"),
+        F.max("last_date").alias("last_date"),
+        F.count("invoice_id").alias("orders"),
+        F.sum("units").alias("units"),
+        F.sum("revenue").alias("revenue"),
+        F.sum("lines").alias("lines"),
     )
+    return _derived_metrics(totals.join(countries, "customer_id", "left"), as_of).select(*CUSTOMER_AGGREGATE_COLUMNS)
 
 
 def customer_aggregates(purchases: DataFrame, as_of: dt.date | str = config.AS_OF) -> DataFrame:
@@ -95,9 +101,7 @@ def customer_aggregates(purchases: DataFrame, as_of: dt.date | str = config.AS_O
     counted to ``as_of`` and is negative for later purchases.
     """
     countries = greatest_value(purchases, ["customer_id"], "country", "primary_country")
-    return metrics_from_invoices(customer_invoice_totals(purchases), countries, date_lit(as_of)).select(
-        *CUSTOMER_AGGREGATE_COLUMNS
-    )
+    return metrics_from_invoices(customer_invoice_totals(purchases), countries, date_lit(as_of))
 
 
 def rfm_scores(
@@ -202,35 +206,59 @@ def snapshot_dim_customers(
     """The customer dimension as of each of ``snapshot_dates``, with column ``snapshot_date``.
 
     Each snapshot uses only lines dated on or before it and ranks its own
-    customers. Lines are first summed per (customer, invoice, day); each such
-    row is then repeated once per snapshot it belongs to (an array filter and
-    explode, no join), and the ranking runs per snapshot.
+    customers. Lines are summed into the first snapshot that sees them; running
+    sums over a customer's few snapshots then give the metrics of each, and a
+    snapshot without new lines takes those of the one before.
     """
-    dated = purchases.filter(F.col("invoice_date").isNotNull())
+    dates = F.array(*[date_lit(d) for d in sorted(set(snapshot_dates))])
+
+    def first_snapshot(day: Column) -> Column:
+        return F.array_min(F.filter(dates, lambda d: d >= day))
+
+    dated = purchases.filter(
+        F.col("invoice_date").isNotNull() & (F.col("invoice_date") <= date_lit(max(snapshot_dates)))
+    )
     daily = dated.groupBy("customer_id", "invoice_id", "invoice_date").agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum("quantity").alias("units"),
         F.sum("line_revenue").alias("revenue"),
     )
-    dates = F.array(*[date_lit(d) for d in sorted(set(snapshot_dates))])
-    exploded = daily.withColumn(
-        "snapshot_date", F.explode(F.filter(dates, lambda d: d >= F.col("invoice_date")))
-    )
-    invoices = exploded.groupBy("snapshot_date", "customer_id", "invoice_id").agg(
+    invoices = daily.groupBy("customer_id", "invoice_id", first_snapshot(F.col("invoice_date")).alias("since")).agg(
         F.min("invoice_date").alias("first_date"),
         F.max("invoice_date").alias("last_date"),
         F.sum("lines").alias("lines"),
         F.sum("units").alias("units"),
         F.sum("revenue").alias("revenue"),
     )
-    # Greatest country per customer and snapshot, from the customer's first day per country.
-    country_days = dated.filter(F.col("country").isNotNull()).groupBy("customer_id", "country").agg(
-        F.min("invoice_date").alias("since")
+    # An invoice dated on both sides of a snapshot is one order, counted where it starts.
+    starts = F.col("since") == F.min("since").over(Window.partitionBy("customer_id", "invoice_id"))
+    added = invoices.withColumn("starts", starts & F.col("invoice_id").isNotNull()).groupBy("customer_id", "since").agg(
+        F.min("first_date").alias("first_date"),
+        F.max("last_date").alias("last_date"),
+        F.count(F.when(F.col("starts"), F.lit(1))).alias("orders"),
+        F.sum("lines").alias("lines"),
+        F.sum("units").alias("units"),
+        F.sum("revenue").alias("revenue"),
+    )
+    countries = (
+        dated.filter(F.col("country").isNotNull())
+        .groupBy("customer_id", "country")
+        .agg(F.min("invoice_date").alias("day"))
+        .groupBy("customer_id", first_snapshot(F.col("day")).alias("since"))
+        .agg(F.max("country").alias("country"))
     )
-    country_snaps = country_days.withColumn(
-        "snapshot_date", F.explode(F.filter(dates, lambda d: d >= F.col("since")))
+    in_order = Window.partitionBy("customer_id").orderBy("since")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = added.join(countries, ["customer_id", "since"], "left").select(
+        "customer_id",
+        "since",
+        F.lead("since").over(in_order).alias("until"),
+        F.max("country").over(so_far).alias("primary_country"),
+        F.min("first_date").over(so_far).alias("first_date"),
+        F.max("last_date").over(so_far).alias("last_date"),
+        *[F.sum(c).over(so_far).alias(c) for c in ("orders", "lines", "units", "revenue")],
     )
-    countries = country_snaps.groupBy("snapshot_date", "customer_id").agg(F.max("country").alias("primary_country"))
-    metrics = metrics_from_invoices(invoices, countries, F.col("snapshot_date"), extra_keys=("snapshot_date",))
+    holds = F.filter(dates, lambda d: (d >= F.col("since")) & (F.col("until").isNull() | (d < F.col("until"))))
+    metrics = _derived_metrics(running.withColumn("snapshot_date", F.explode(holds)), F.col("snapshot_date"), "snapshot_date")
     scored = rfm_scores(metrics, group_cols=("snapshot_date",))
     return label_customers(scored, rules).select("snapshot_date", *DIM_CUSTOMER_COLUMNS)

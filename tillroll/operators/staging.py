@@ -50,8 +50,8 @@ def valid_transactions(raw: DataFrame, excluded: DataFrame | Iterable[str] | Non
     return raw.filter(validity_rule(code_list(excluded))).select(*RAW_COLUMNS)
 
 
-def conform(valid: DataFrame) -> DataFrame:
-    """Project valid raw rows into the eighteen staging columns."""
+def conform(valid: DataFrame, *keep: str) -> DataFrame:
+    """Project valid raw rows into the eighteen staging columns; columns named in ``keep`` stay too."""
     ts = F.col("invoicedate")
     return valid.select(
         F.col("invoice").alias("invoice_id"),
@@ -74,6 +74,7 @@ def conform(valid: DataFrame) -> DataFrame:
         starts_with(F.col("invoice"), config.CANCELLATION_PREFIX).alias("is_cancellation"),
         F.coalesce(F.col("quantity") < 0, F.lit(False)).alias("is_return"),
         is_blank(F.col("customer_id")).alias("is_guest_checkout"),
+        *keep,
     )
 
 
@@ -82,6 +83,14 @@ def stg_transactions(raw: DataFrame, excluded: DataFrame | Iterable[str] | None
     return conform(valid_transactions(raw, excluded))
 
 
+def lines_with_validity(raw: DataFrame, excluded: DataFrame | Iterable[str] | None = None) -> DataFrame:
+    """Every raw line in staging columns; ``is_valid`` tells whether the staging table keeps it.
+
+    Reports that compare layers read this once instead of one table per layer.
+    """
+    return conform(raw.withColumn("is_valid", validity_rule(code_list(excluded))), "is_valid")
+
+
 def is_return_or_cancellation() -> Column:
     return F.col("is_return") | F.col("is_cancellation")
 

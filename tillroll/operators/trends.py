@@ -99,7 +99,7 @@ def country_month_pivot(
 ) -> DataFrame:
     """One row per line country with one revenue column per month and the total.
 
-    The month list is given to ``pivot`` so Spark needs no extra pass to find it.
+    Lines are summed per (country, month) once; months and total come from those sums.
     """
     keys = month_keys(start, end)
     lines = purchases.filter(
@@ -107,11 +107,10 @@ def country_month_pivot(
         & (F.col("invoice_date") >= date_lit(start))
         & (F.col("invoice_date") <= date_lit(end))
     ).withColumn("month_key", F.date_format(F.col("invoice_date"), "'m_'yyyy_MM"))
-    pivoted = lines.groupBy("country").pivot("month_key", keys).agg(F.sum("line_revenue"))
-    totals = lines.groupBy(F.col("country").alias("_country")).agg(F.sum("line_revenue").alias("total"))
-    joined = pivoted.join(totals, pivoted["country"].eqNullSafe(totals["_country"])).drop("_country")
-    return joined.select(
-        "country", *[F.col(k).cast("decimal(28,2)").alias(k) for k in keys], F.col("total").cast("decimal(28,2)")
+    monthly = lines.groupBy("country", "month_key").agg(F.sum("line_revenue").alias("revenue"))
+    return monthly.groupBy("country").agg(
+        *[F.sum(F.when(F.col("month_key") == key, F.col("revenue"))).cast("decimal(28,2)").alias(key) for key in keys],
+        F.sum("revenue").cast("decimal(28,2)").alias("total"),
     )
 
 
