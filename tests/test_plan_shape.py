@@ -41,3 +41,22 @@ def test_customer_metrics_hash_aggregate(spark, data_root, capsys):
     # per (customer, invoice), and the cleaning filter reaches the Parquet scan.
     assert re.search(r"HashAggregate\(keys=\[customer_id#\d+, invoice_id#\d+\]", plan)
     assert "PushedFilters: [IsNotNull(stockcode)" in plan
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "cleaning_retention",
+        "layer_revenue_reconciliation",
+        "customer_cohort_retention",
+        "new_vs_returning_monthly",
+        "net_revenue_by_customer",
+        "return_rate_by_product",
+        "country_month_pivot",
+        "invoice_integrity",
+    ],
+)
+def test_lines_are_read_once(spark, data_root, name):
+    df = getattr(jobs, name)(spark, os.path.join(data_root, "sf0.001"))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet") == 1

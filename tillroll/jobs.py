@@ -9,6 +9,7 @@ warehouse root first (see ``tillroll.storage``) and return what was written.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,9 +31,11 @@ from tillroll.operators import (
     star,
     trends,
 )
+from tillroll.functions.calendar import date_lit
 from tillroll.plans import exports, layers, merge
+from tillroll.schemas import RAW_COLUMNS
 from tillroll.sources import csv_upload, tables
-from tillroll.storage import layer_path, replace_table, source_tag
+from tillroll.storage import name_version, new_version_path, publish_table, schema_name, warehouse_root
 from tillroll.streaming import runner
 
 
@@ -43,9 +46,8 @@ class Inputs:
         self.spark = spark
         self.data_dir = data_dir
 
-    @property
-    def prefix(self) -> str:
-        return f"tillroll_{source_tag(self.data_dir)}"
+    def schema(self, layer: str) -> str:
+        return schema_name(self.spark, self.data_dir, layer)
 
     def raw(self) -> DataFrame:
         return tables.order_lines(self.spark, self.data_dir)
@@ -76,7 +78,7 @@ class Inputs:
 
     def publish(self, df: DataFrame, layer: str, table: str) -> DataFrame:
         """Replace the layer table with ``df`` and return the written table."""
-        return replace_table(df, layer_path(self.spark, self.prefix, layer, table))
+        return publish_table(df, self.schema(layer), table)
 
 
 # -- profiling ---------------------------------------------------------------
@@ -459,7 +461,7 @@ def approx_heavy_hitter_products(spark: SparkSession, data_dir: str) -> DataFram
 def refresh_all_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the raw, staging and analytics layers and count each table."""
     inp = Inputs(spark, data_dir)
-    stored = layers.materialize_layers(spark, inp.raw(), inp.codes(), inp.prefix)
+    stored = layers.materialize_layers(spark, inp.raw(), inp.codes(), inp.publish)
     return layers.layer_row_counts(stored)
 
 
@@ -467,10 +469,17 @@ def ingest_raw_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the uploaded CSV lines into the raw table, quarantining bad lines."""
     inp = Inputs(spark, data_dir)
     classified = csv_upload.classify_lines(tables.csv_lines(spark, data_dir))
-    replace_table(csv_upload.rejected_lines(classified), layer_path(spark, inp.prefix, config.RAW_LAYER, "csv_rejects"))
+    inp.publish(csv_upload.rejected_lines(classified), config.RAW_LAYER, "csv_rejects")
     return inp.publish(csv_upload.accepted_records(classified), config.RAW_LAYER, "raw_upload")
 
 
+def load_csv_files(spark: SparkSession, paths: str | list[str], schema: str) -> DataFrame:
+    """Load CSV files into ``schema.raw_transactions``; bad lines go to ``schema.csv_rejects``."""
+    classified = csv_upload.classify_lines(csv_upload.file_lines(spark, paths))
+    publish_table(csv_upload.rejected_lines(classified), schema, "csv_rejects")
+    return publish_table(csv_upload.accepted_records(classified).select(*RAW_COLUMNS), schema, "raw_transactions")
+
+
 def ingest_reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected CSV lines per file and reason."""
     classified = csv_upload.classify_lines(tables.csv_lines(spark, data_dir))
@@ -482,15 +491,16 @@ def export_dashboard_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = Inputs(spark, data_dir)
     dim = inp.publish(inp.dim_customer(), config.ANALYTICS_LAYER, "dim_customer")
     sales = reports.export_sales(inp.fact(), dim)
-    out_dir = layer_path(spark, inp.prefix, "exports", "dashboard")
+    out_dir = os.path.join(warehouse_root(spark), inp.schema("exports"), "dashboard")
     return exports.export_dashboard_extracts(spark, dim, sales, out_dir)
 
 
 def merge_line_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the feed into the raw table in overlapping batches, each event once."""
     inp = Inputs(spark, data_dir)
-    path = layer_path(spark, inp.prefix, config.RAW_LAYER, "raw_with_events")
-    merge.start_target(spark, inp.raw(), path)
+    schema, table = inp.schema(config.RAW_LAYER), "raw_with_events"
+    path = new_version_path(spark, schema, table)
+    merge.start_target(inp.raw(), path)
     events = tables.line_events(spark, data_dir)
     day = F.to_date("arrived_at")
     bounds = events.agg(F.min(day).alias("lo"), F.max(day).alias("hi")).first()
@@ -505,22 +515,24 @@ def merge_line_events(spark: SparkSession, data_dir: str) -> DataFrame:
         ]
         for batch in batches:
             merge.merge_events(spark, batch, path)
-    return spark.read.parquet(path).select(*merge.MERGED_COLUMNS)
+    return name_version(spark, path, schema, table)
 
 
 def incremental_customer_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the customer dimension after the feed's lines, rescoring everyone."""
     inp = Inputs(spark, data_dir)
-    old_purchases = inp.purchases()
-    aggregates_path = layer_path(spark, inp.prefix, config.ANALYTICS_LAYER, "customer_aggregates")
-    stored = replace_table(rfm.customer_aggregates(old_purchases), aggregates_path)
+    purchases = inp.purchases()
+    # The state that a refresh starts from: totals per invoice and metrics per customer.
+    invoices = inp.publish(rfm.customer_invoice_totals(purchases), config.ANALYTICS_LAYER, "customer_invoices")
+    countries = rfm.greatest_value(purchases, ["customer_id"], "country", "primary_country")
+    stored = inp.publish(
+        rfm.metrics_from_invoices(invoices, countries, date_lit(config.AS_OF)),
+        config.ANALYTICS_LAYER,
+        "customer_aggregates",
+    )
     new_purchases = merge.new_purchase_lines(tables.line_events(spark, data_dir), inp.codes())
-    refreshed = merge.refresh_customer_aggregates(stored, old_purchases, new_purchases)
-    # The refreshed state is written beside the old one, then becomes the state.
-    next_path = aggregates_path + "_next"
-    refreshed = replace_table(refreshed, next_path)
-    refreshed = replace_table(refreshed, aggregates_path)
-    return inp.publish(rfm.dim_customer_from_aggregates(refreshed), config.ANALYTICS_LAYER, "dim_customer")
+    refreshed = merge.refresh_customer_aggregates(stored, invoices, new_purchases)
+    return inp.publish(rfm.dim_customer_from_aggregates(refreshed), config.ANALYTICS_LAYER, "dim_customer_refreshed")
 
 
 def late_event_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -127,6 +127,7 @@ def next_basket_recommendation(
     purchases: DataFrame,
     k: int = 10,
     min_invoices: int = 20,
+    min_confidence: float = 0.1,
     affinity_weight: float = 5.0,
 ) -> DataFrame:
     """Top ``k`` products each customer is likely to buy next, with a score.
@@ -137,8 +138,10 @@ def next_basket_recommendation(
     holding h times the confidence of h -> product. Candidates are the
     products co-purchased with the customer's history plus the ``k`` most
     popular products overall, so every customer gets ``k`` recommendations.
-    Rules come from pairs in at least ``min_invoices`` baskets, so the rule
-    table is bounded by the product range.
+    A rule h -> product needs ``min_invoices`` baskets with both and a confidence of
+    ``min_confidence``. The confidences of h sum to the mean number of other products in
+    its baskets, so h has at most that number / ``min_confidence`` rules, whatever
+    the number of baskets.
     """
     items = stored_baskets(purchases)
     support = item_support(items)
@@ -152,6 +155,7 @@ def next_basket_recommendation(
         .unionByName(pairs.select(F.col("code_b").alias("h"), F.col("code_a").alias("c"), "invoices"))
         .join(support.select(F.col("stock_code").alias("h"), "baskets"), "h")
         .select("h", "c", (F.col("invoices") / F.col("baskets")).alias("confidence"))
+        .filter(F.col("confidence") >= min_confidence)
     )
     lines = purchases.filter(F.col("invoice_id").isNotNull())
     per_item = (

@@ -1,15 +1,14 @@
 """Materialising the raw, staging and analytics layers in dependency order.
 
-Each table is written whole (an overwrite, never an append) and the next
-step reads the written table back, so downstream tables are built from
-stored data, and a failed step can be rerun without recomputing its inputs.
+Each table is written whole, never appended to, and named in the catalog; the next
+step reads the written table back, so downstream tables are built from stored data.
 A second run on the same input replaces every table with the same rows.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +16,6 @@ from pyspark.sql import functions as F
 from tillroll import config
 from tillroll.operators import rfm, staging, star
 from tillroll.operators.profiling import row_counts
-from tillroll.storage import layer_path, replace_table
 
 LAYER_TABLES = (
     ("RAW.RAW_TRANSACTIONS", config.RAW_LAYER, "raw_transactions"),
@@ -35,15 +33,11 @@ def materialize_layers(
     spark: SparkSession,
     raw: DataFrame,
     excluded: Iterable[str],
-    prefix: str,
+    put: Callable[[DataFrame, str, str], DataFrame],
     as_of: dt.date = config.AS_OF,
     rules: Sequence[rfm.Rule] = config.SEGMENT_RULES,
 ) -> dict[str, DataFrame]:
-    """Write all eight tables under the layer set ``prefix``; return them as stored."""
-
-    def put(df: DataFrame, layer: str, table: str) -> DataFrame:
-        return replace_table(df, layer_path(spark, prefix, layer, table))
-
+    """Write all eight tables with ``put(rows, layer, table)``; return them as stored."""
     codes = list(excluded)
     out: dict[str, DataFrame] = {}
     out["RAW.RAW_TRANSACTIONS"] = put(raw, config.RAW_LAYER, "raw_transactions")

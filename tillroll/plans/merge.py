@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from tillroll import config
 from tillroll.operators import rfm, staging
+from tillroll.functions.calendar import date_lit
 from tillroll.schemas import CUSTOMER_AGGREGATE_COLUMNS, RAW_COLUMNS
-from tillroll.storage import replace_table
 
 MERGED_COLUMNS = ("event_id", *RAW_COLUMNS)
 
@@ -31,10 +31,9 @@ def distinct_events(events: DataFrame) -> DataFrame:
     )
 
 
-def start_target(spark: SparkSession, raw: DataFrame, path: str) -> DataFrame:
+def start_target(raw: DataFrame, path: str) -> None:
     """Create the target table from raw lines, each with a NULL event id."""
-    seeded = raw.select(F.lit(None).cast("bigint").alias("event_id"), *RAW_COLUMNS)
-    return replace_table(seeded, path)
+    raw.select(F.lit(None).cast("bigint").alias("event_id"), *RAW_COLUMNS).write.parquet(path)
 
 
 def merge_events(spark: SparkSession, events: DataFrame, path: str) -> None:
@@ -50,15 +49,30 @@ def merge_events(spark: SparkSession, events: DataFrame, path: str) -> None:
 
 def refresh_customer_aggregates(
     stored: DataFrame,
-    old_purchases: DataFrame,
+    stored_invoices: DataFrame,
     new_purchases: DataFrame,
     as_of: dt.date = config.AS_OF,
 ) -> DataFrame:
-    """Customer metrics after new purchases: changed customers are recomputed from all
-    their lines, the others keep their stored row (an upsert keyed on customer id)."""
+    """Customer metrics after new purchases, without the earlier lines.
+
+    Only customers with new lines change: the new lines' totals are folded into their
+    stored (customer, invoice) totals and greatest country. The others keep their row.
+    """
     changed = new_purchases.select("customer_id").distinct()
-    lines = old_purchases.unionByName(new_purchases).join(changed, "customer_id", "left_semi")
-    recomputed = rfm.customer_aggregates(lines, as_of)
+    invoices = rfm.merged_invoice_totals(
+        stored_invoices.join(changed, "customer_id", "left_semi").unionByName(
+            rfm.customer_invoice_totals(new_purchases)
+        )
+    )
+    new_countries = rfm.greatest_value(new_purchases, ["customer_id"], "country", "primary_country")
+    countries = (
+        stored.join(changed, "customer_id", "left_semi")
+        .select("customer_id", "primary_country")
+        .unionByName(new_countries)
+        .groupBy("customer_id")
+        .agg(F.max("primary_country").alias("primary_country"))
+    )
+    recomputed = rfm.metrics_from_invoices(invoices, countries, date_lit(as_of))
     kept = stored.join(changed, "customer_id", "left_anti")
     return kept.unionByName(recomputed).select(*CUSTOMER_AGGREGATE_COLUMNS)
 

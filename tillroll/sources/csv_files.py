@@ -10,8 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillroll.schemas import RAW_SCHEMA
-
 # Marker that never occurs in the data, so only unquoted empty fields read as NULL.
 _NULL_MARKER = "\\N"
 
@@ -40,8 +38,3 @@ def read_csv(spark: SparkSession, path: str | list[str], schema: StructType, str
         .option("mode", "FAILFAST" if strict else "PERMISSIVE")
         .csv(path)
     )
-
-
-def ingest_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Load raw order-line CSV files into the typed eight-column table, unchanged."""
-    return read_csv(spark, paths, RAW_SCHEMA)

@@ -19,7 +19,7 @@ passes through Python. The rules:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.schemas import RAW_COLUMNS
@@ -46,6 +46,19 @@ def _blank_to_null(col: Column) -> Column:
     return F.when(col == "", F.lit(None).cast("string")).otherwise(col)
 
 
+def file_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """The lines of CSV files (files, folders or patterns) in the form of uploaded lines.
+
+    Spark reads parts of a large file side by side, so these lines have no number;
+    a byte-order mark is left out by the reader.
+    """
+    return spark.read.text(paths, lineSep="\n").select(
+        F.col("_metadata.file_name").alias("file_name"),
+        F.lit(None).cast("bigint").alias("line_no"),
+        F.col("value").alias("line"),
+    )
+
+
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Each line with ``kind`` (skip for headers and empty lines, or record) and for records its fields and reason."""
     text = F.regexp_replace(F.col("line"), "\r\\z", "")

@@ -1,9 +1,13 @@
-"""Where the pipeline keeps what it writes: layer tables and checkpoints.
+"""Where the pipeline keeps what it writes: named tables and checkpoints.
 
 Both roots come from the session so that a cluster points them at shared
-storage: layer tables go under ``tillroll.warehouse.dir`` (default
+storage: tables go under ``tillroll.warehouse.dir`` (default
 ``spark.sql.warehouse.dir``), checkpoints under ``spark.checkpoint.dir``.
 Only a local session with no checkpoint folder gets a fresh one of its own.
+
+Every version of a table has its own folder. The catalog name moves to a new version
+once that is complete, so a failed write leaves the table as it was, and a query that
+is still reading an earlier version keeps its files.
 """
 
 from __future__ import annotations
@@ -12,14 +16,12 @@ import hashlib
 import os
 import tempfile
 import uuid
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
 WAREHOUSE_CONF = "tillroll.warehouse.dir"
-
-
-def _strip_scheme(path: str) -> str:
-    return path[len("file:") :] if path.startswith("file:") and not path.startswith("file://") else path
+SCHEMA_PREFIX_CONF = "tillroll.schema.prefix"
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -64,31 +66,46 @@ def written_table(df: DataFrame) -> DataFrame:
 
 
 def warehouse_root(spark: SparkSession) -> str:
-    """Root folder of the materialised layers."""
+    """Root folder of the written tables and extracts."""
     root = spark.conf.get(WAREHOUSE_CONF, None) or spark.conf.get("spark.sql.warehouse.dir")
-    return _strip_scheme(root).rstrip("/")
+    return root.rstrip("/")
 
 
 def source_tag(data_dir: str) -> str:
     """A short stable tag of an input folder, so outputs of different inputs never mix."""
-    return hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    located = data_dir if urlparse(data_dir).scheme else os.path.abspath(data_dir)
+    return hashlib.sha1(located.encode()).hexdigest()[:12]
+
+
+def schema_name(spark: SparkSession, data_dir: str, layer: str) -> str:
+    """Catalog schema of ``layer``: ``<prefix>_<layer>``.
 
+    The prefix is ``tillroll.schema.prefix``; without it, each input folder gets its own.
+    """
+    prefix = spark.conf.get(SCHEMA_PREFIX_CONF, None) or f"tillroll_{source_tag(data_dir)}"
+    return f"{prefix}_{layer}"
+
+
+def new_version_path(spark: SparkSession, schema: str, table: str) -> str:
+    """A new folder for the next version of ``schema.table``."""
+    return os.path.join(warehouse_root(spark), schema, table, uuid.uuid4().hex)
 
-def layer_path(spark: SparkSession, prefix: str, layer: str, table: str) -> str:
-    """Location of ``table`` of ``layer`` for the layer set ``prefix``."""
-    return os.path.join(warehouse_root(spark), f"{prefix}_{layer}", table)
+
+def name_version(spark: SparkSession, path: str, schema: str, table: str) -> DataFrame:
+    """Let ``schema.table`` name the complete Parquet table at ``path``, and read that."""
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{schema}`")
+    spark.sql(f"CREATE OR REPLACE VIEW `{schema}`.`{table}` AS SELECT * FROM parquet.`{path}`")
+    return spark.read.parquet(path)
 
 
 def state_path(spark: SparkSession, *parts: str) -> str:
     """A folder for streaming progress and state under the checkpoint root."""
-    root = _strip_scheme(checkpoint_dir(spark))
-    return os.path.join(root, "tillroll", *parts)
+    return os.path.join(checkpoint_dir(spark), "tillroll", *parts)
 
 
-def replace_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
-    """Write ``df`` to ``path``, replacing any earlier content, and read it back."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.parquet(path).select(*df.columns)
+def publish_table(df: DataFrame, schema: str, table: str) -> DataFrame:
+    """Write ``df`` as the new content of ``schema.table`` and read it back."""
+    spark = df.sparkSession
+    path = new_version_path(spark, schema, table)
+    df.write.parquet(path)
+    return name_version(spark, path, schema, table)
