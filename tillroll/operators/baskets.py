@@ -17,18 +17,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.calendar import month_start
-from tillroll.storage import reliable_checkpoint
 
 
 def baskets(purchases: DataFrame) -> DataFrame:
-    """Distinct (invoice_id, stock_code) of purchase lines with an invoice."""
-    return purchases.filter(F.col("invoice_id").isNotNull()).select("invoice_id", "stock_code").distinct()
+    """Distinct (invoice_id, stock_code) of purchase lines with an invoice.
 
-
-def stored_baskets(purchases: DataFrame) -> DataFrame:
-    """The basket items, materialised once: support counts and both sides of the
-    pair join read them, instead of scanning and de-duplicating the lines again."""
-    return reliable_checkpoint(baskets(purchases))
+    Shuffled once, by invoice: duplicates go, baskets are counted and pairs are joined on
+    that partitioning, and all readers of one plan share the shuffle.
+    """
+    lines = purchases.filter(F.col("invoice_id").isNotNull() & F.col("stock_code").isNotNull())
+    return lines.select("invoice_id", "stock_code").repartition("invoice_id").distinct()
 
 
 def item_support(basket_items: DataFrame) -> DataFrame:
@@ -67,12 +65,12 @@ def pair_counts(basket_items: DataFrame, min_invoices: int) -> DataFrame:
 
 def basket_pair_counts(purchases: DataFrame, min_invoices: int = 20) -> DataFrame:
     """Purchase invoices holding each pair of different products, for pairs in at least ``min_invoices``."""
-    return pair_counts(stored_baskets(purchases), min_invoices)
+    return pair_counts(baskets(purchases), min_invoices)
 
 
 def association_rules(purchases: DataFrame, min_invoices: int = 20, min_confidence: float = 0.3) -> DataFrame:
     """Rules antecedent -> consequent with support, confidence and lift."""
-    items = stored_baskets(purchases)
+    items = baskets(purchases)
     pairs = pair_counts(items, min_invoices)
     support = item_support(items)
     n_baskets = items.agg(F.count_distinct("invoice_id").alias("n"))
@@ -143,7 +141,7 @@ def next_basket_recommendation(
     its baskets, so h has at most that number / ``min_confidence`` rules, whatever
     the number of baskets.
     """
-    items = stored_baskets(purchases)
+    items = baskets(purchases)
     support = item_support(items)
     n_baskets = items.agg(F.count_distinct("invoice_id").alias("n"))
     popularity = support.crossJoin(F.broadcast(n_baskets)).select(  # one row: the basket count
