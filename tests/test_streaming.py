@@ -109,3 +109,49 @@ def test_redelivery_after_midnight_counts_once(spark, name):
     assert feed.events().count() == 1
     if name == "quality":
         assert feed.results().agg(F.sum("events")).first()[0] == 1
+
+
+def _events(spark, rows):
+    """Feed rows of ordinary sales (made up for the test) from (event_id, order time)."""
+    fields = ", ".join(f"{f.name} string" for f in runner.LINE_EVENT_SCHEMA)
+    lines = [tuple(map(str, (n, "2011-03-14 00:00:00", n, "85123A", "LANTERN", 1, at, "2.50", "17850", "France"))) for n, at in rows]
+    return spark.createDataFrame(lines, fields).select([F.col(f.name).cast(f.dataType) for f in runner.LINE_EVENT_SCHEMA])
+
+
+@pytest.fixture
+def changing_clock(spark):
+    """A session time zone whose clocks go from 02:00 to 03:00 on 2011-03-13."""
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    yield
+    spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_sessions_ignore_clock_changes(spark, changing_clock):
+    events = _events(spark, [(1, "2011-03-13 01:50:00"), (2, "2011-03-13 02:20:00"), (3, "2011-03-13 03:05:00")])
+    sessions = views.customer_sessions(views.feed_purchases(events, staging.code_list(None)))
+    found = sorted((str(r.session_start), str(r.session_end), r.lines) for r in sessions.collect())
+    assert found == [("2011-03-13 01:50:00", "2011-03-13 02:20:00", 2), ("2011-03-13 03:05:00", "2011-03-13 03:05:00", 1)]
+
+
+def test_watermark_finalises_hours_and_drops_late_events(spark, changing_clock):
+    """Four batches; with two hours of lateness, the third one's event comes after its hour is final."""
+    source, staged, state = (tempfile.mkdtemp(prefix="tillroll-watermark-") for _ in range(3))
+    batches = [
+        [(1, "2011-03-13 02:10:00"), (2, "2011-03-13 04:30:00")],
+        [(1, "2011-03-13 02:10:00"), (3, "2011-03-13 02:50:00"), (4, "2011-03-13 05:30:00")],
+        [(5, "2011-03-13 02:55:00")],
+        [(6, "2011-03-13 08:30:00")],
+    ]
+    sink = os.path.join(state, "result")
+    for number, rows in enumerate(batches):
+        path = os.path.join(staged, str(number))
+        _events(spark, rows).coalesce(1).write.parquet(path)
+        _feed_into(source, [path])
+        runner.watermarked_hourly_revenue(spark, source, staging.code_list(None), sink, os.path.join(state, "checkpoint"))
+    found = sorted((str(r.window_start), str(r.window_end), r.lines, float(r.revenue)) for r in spark.read.parquet(sink).collect())
+    assert found == [
+        ("2011-03-13 02:00:00", "2011-03-13 03:00:00", 2, 5.0),
+        ("2011-03-13 04:00:00", "2011-03-13 05:00:00", 1, 2.5),
+        ("2011-03-13 05:00:00", "2011-03-13 06:00:00", 1, 2.5),
+    ]

@@ -20,7 +20,7 @@ def month_start(col: Column) -> Column:
 
 def week_start(col: Column) -> Column:
     """Monday of the ISO week holding the date."""
-    return F.date_trunc("week", F.to_date(col).cast("timestamp_ntz")).cast("date")
+    return F.trunc(F.to_date(col), "week")
 
 
 def date_lit(value: dt.date | str) -> Column:
@@ -31,5 +31,15 @@ def date_lit(value: dt.date | str) -> Column:
 
 
 def hour_start(col: Column) -> Column:
-    """The timestamp truncated to the hour, keeping the timestamp_ntz type."""
-    return F.date_trunc("hour", col).cast("timestamp_ntz")
+    """The wall-clock time truncated to the hour, whatever the session's time zone."""
+    return F.to_date(col).cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(col))
+
+
+def clock_seconds(col: Column) -> Column:
+    """Whole seconds that a wall clock counts from 1970 to a timestamp_ntz, with no clock changes."""
+    return F.unix_date(F.to_date(col)) * F.lit(86400).cast("long") + F.hour(col) * 3600 + F.minute(col) * 60 + F.second(col)
+
+
+def from_clock_seconds(col: Column) -> Column:
+    """The timestamp_ntz that ``clock_seconds`` maps to this number."""
+    return F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=col)

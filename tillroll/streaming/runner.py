@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillroll.functions.calendar import clock_seconds, from_clock_seconds, hour_start
 from tillroll.plans.merge import distinct_events
 from tillroll.schemas import LINE_EVENT_SCHEMA, RAW_COLUMNS
 from tillroll.storage import source_tag, state_path
@@ -207,7 +208,7 @@ def _next_days(parts: list) -> list:
 
 
 def _window_days(rows: DataFrame) -> DataFrame:
-    h = F.date_trunc("hour", F.col("invoicedate")).cast("timestamp_ntz")
+    h = hour_start(F.col("invoicedate"))
     first = F.to_date(h - F.expr("INTERVAL 23 HOURS"))
     return rows.filter(F.col("invoicedate").isNotNull()).select(
         F.explode(F.array_distinct(F.array(first, F.to_date(h)))).alias("part")
@@ -288,17 +289,17 @@ def watermarked_hourly_revenue(
     Events older than the watermark are dropped, by design of this view.
     """
     stream = feed_stream(spark, source, max_files_per_trigger).filter(F.col("invoicedate").isNotNull())
-    # Watermarks need a zoned timestamp: the wall-clock time is read in the
-    # session zone and converted back on output, so hours are unchanged.
-    stream = stream.withColumn("event_time", F.col("invoicedate").cast("timestamp"))
+    # Watermarks need an instant: the one at which a clock without time zone or
+    # clock changes shows the order time. The output turns it back.
+    stream = stream.withColumn("event_time", F.timestamp_seconds(clock_seconds(F.col("invoicedate"))))
     deduped = stream.withWatermark("event_time", lateness).dropDuplicatesWithinWatermark(["event_id"])
     purchases = views.feed_purchases(deduped, codes)
     hourly = purchases.groupBy(F.window("event_time", "1 hour").alias("w")).agg(
         F.count(F.lit(1)).alias("lines"), F.sum("revenue").cast("decimal(28,2)").alias("revenue")
     )
     out = hourly.select(
-        F.col("w.start").cast("timestamp_ntz").alias("window_start"),
-        F.col("w.end").cast("timestamp_ntz").alias("window_end"),
+        from_clock_seconds(F.unix_seconds("w.start")).alias("window_start"),
+        from_clock_seconds(F.unix_seconds("w.end")).alias("window_end"),
         "lines",
         "revenue",
     )

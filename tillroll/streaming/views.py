@@ -10,11 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.calendar import hour_start
+from tillroll.functions.calendar import clock_seconds, hour_start
 from tillroll.operators import staging
 from tillroll.operators.ranking import top_k_per_group
 
-_SLOT_SECONDS = 1800
 CUSTOMER_BUCKETS = 64
 
 
@@ -85,13 +84,12 @@ def sliding_revenue(purchases: DataFrame, hours: int = 24) -> DataFrame:
 def customer_sessions(purchases: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Shopping sessions per customer: a gap over ``gap_minutes`` starts a new one.
 
-    Purchases are first summed per (customer, 30-minute slot); two purchases in
+    Purchases are first summed per (customer, slot of ``gap_minutes``); two purchases in
     one slot are always in one session, so the ordered window runs over slots,
     which are bounded by the calendar, not by how much a customer buys.
     """
     dated = purchases.filter(F.col("invoicedate").isNotNull())
-    secs = F.unix_seconds(F.col("invoicedate").cast("timestamp"))
-    slotted = dated.withColumn("slot", F.floor(secs / F.lit(_SLOT_SECONDS)))
+    slotted = dated.withColumn("slot", F.floor(clock_seconds(F.col("invoicedate")) / F.lit(gap_minutes * 60)))
     slots = slotted.groupBy("customer_id", "slot").agg(
         F.min("invoicedate").alias("first_ts"),
         F.max("invoicedate").alias("last_ts"),
@@ -99,8 +97,8 @@ def customer_sessions(purchases: DataFrame, gap_minutes: int = 30) -> DataFrame:
         F.sum("revenue").alias("revenue"),
     )
     w = Window.partitionBy("customer_id").orderBy("slot")
-    gap = F.timestamp_diff("SECOND", F.lag("last_ts").over(w), F.col("first_ts"))
-    starts = slots.withColumn("new", F.when(gap.isNull() | (gap > F.lit(gap_minutes * 60)), F.lit(1)).otherwise(F.lit(0)))
+    gap = F.col("first_ts") - F.lag("last_ts").over(w)
+    starts = slots.withColumn("new", F.when(gap <= F.make_dt_interval(mins=F.lit(gap_minutes)), F.lit(0)).otherwise(F.lit(1)))
     numbered = starts.withColumn("session", F.sum("new").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
     sessions = numbered.groupBy("customer_id", "session").agg(
         F.min("first_ts").alias("session_start"),
