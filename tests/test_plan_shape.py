@@ -60,3 +60,11 @@ def test_lines_are_read_once(spark, data_root, name):
     df = getattr(jobs, name)(spark, os.path.join(data_root, "sf0.001"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert plan.count("FileScan parquet") == 1
+
+
+def test_baskets_are_shuffled_by_invoice_only_once(spark, data_root):
+    df = jobs.basket_pair_counts(spark, os.path.join(data_root, "sf0.001"))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    # Deduplication and the pair join need no shuffle beside the one that all readers share.
+    assert "REPARTITION_BY_COL" in plan
+    assert not re.search(r"hashpartitioning\(invoice_id#\d+.*ENSURE_REQUIREMENTS", plan)
