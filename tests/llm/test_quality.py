@@ -50,5 +50,13 @@ def test_junk_goes_and_prose_stays(spark):
     assert {r[0] for r in prose} & base <= ids
 
 
+def test_a_small_source_is_judged_by_its_own_documents(spark):
+    """Tables stay beside a large source of prose, however few they are."""
+    prose = [(i, " ".join(f"w{(i * j) % 97}" for j in range(1, 60)), "en", "web", 0) for i in range(1, 400)]
+    tables = [(1000 * n + i, " ".join(f"|{j}# <{j + i}>" for j in range(40)), "en", f"tables {n}", 0) for n in (1, 5, 60) for i in range(n)]
+    kept = {r.doc_id for r in keep_good(spark.createDataFrame(prose + tables, SCHEMA)).collect()}
+    assert {r[0] for r in tables} <= kept
+
+
 def test_empty_table(spark):
     assert document_quality(spark.createDataFrame([], SCHEMA)).collect() == []

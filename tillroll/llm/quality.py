@@ -1,9 +1,9 @@
 """Quality rules whose limits follow the data: fences from quantile sketches.
 
 Each text is measured once. The measures of all documents of a language and source go
-into mergeable quantile sketches (KLL); the sketches of a language are merged over its
-sources. A document is kept while its measures lie inside fences around the quartiles,
-as wide as a multiple of the spread between them.
+into quantile sketches (KLL), which tasks build in parts and merge. A document is kept while
+its measures lie inside fences around the quartiles, as wide as a multiple of the spread
+between them.
 """
 
 from __future__ import annotations
@@ -23,8 +23,6 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
 LEAST_WORDS = 20
 MOST_REPEATED_PERCENT = 30
 REPEAT_WINDOW = 8
-# A source with fewer documents of a language is judged by the language's fences over all sources.
-LEAST_DOCUMENTS = 200
 
 # Rates that are fenced: the least spread taken for ordinary variation, and the sides with a fence.
 RATES = {
@@ -102,22 +100,19 @@ def _rates() -> dict[str, Column]:
 def fences(measured: DataFrame) -> DataFrame:
     """Limits per language and source: fence_lang, fence_source, and low_ and high_ of every rate.
 
-    Documents that fail the fixed base rules don't shape them. Sources with few documents
-    of a language get the fences of the language, from the merged sketches.
+    Documents that fail the fixed base rules don't shape them. However few documents of a
+    language a source has, they alone set its limits: what is ordinary elsewhere need not be here.
     """
     rates = _rates()
-    part = measured.filter(~base_failed()).groupBy("lang", "source").agg(F.count(F.lit(1)).alias("n"), *[F.kll_sketch_agg_double(c).alias(r) for r, c in rates.items()])
+    part = measured.filter(~base_failed()).groupBy("lang", "source").agg(*[F.kll_sketch_agg_double(c).alias(r) for r, c in rates.items()])
     part = reliable_checkpoint(part)
-    whole = part.groupBy(F.col("lang").alias("l")).agg(*[F.kll_merge_agg_double(r).alias(f"all_{r}") for r in rates])
-    both = part.join(whole, F.col("lang").eqNullSafe(F.col("l")))
     limits = []
     for rate, (least, sides) in RATES.items():
-        sketch = F.when(F.col("n") >= LEAST_DOCUMENTS, F.col(rate)).otherwise(F.col(f"all_{rate}"))
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
+        low, high = (F.kll_sketch_get_quantile_double(rate, F.lit(q)) for q in (0.25, 0.75))
         spread = FENCE * F.greatest(high - low, F.lit(least))
         limits += [(low - spread).alias(f"low_{rate}")] if "low" in sides else []
         limits += [(high + spread).alias(f"high_{rate}")]
-    return both.select(F.col("lang").alias("fence_lang"), F.col("source").alias("fence_source"), *limits)
+    return part.select(F.col("lang").alias("fence_lang"), F.col("source").alias("fence_source"), *limits)
 
 
 def judge(measured: DataFrame, limits: DataFrame) -> DataFrame:
