@@ -24,7 +24,7 @@ VALUES = {
     "iban": ["DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432"],
     "date": ["2011-02-28", "31.12.1999", "01/02/2003"],
     "ip": ["192.168.0.1"],
-    "phone": ["+1 212-555-0188", "(415) 555-0132"],
+    "phone": ["+1 212-555-0188", "(415) 555-0132", "+12125550188", "+44 7911 123456", "+44 (0)20 7946 0958", "+33 1 23 45 67 89", "+55 11 91234-5678", "+45 12 34 56 78", "+49 151-123-4567"],
     "ssn": ["123-45-6789"],
     "email": ["jane.doe@example.org"],
 }
@@ -57,6 +57,15 @@ def test_what_is_no_personal_data_stays():
     assert replace_personal_data(text, KEY) == (text, [])
 
 
+def test_country_codes_stay_and_north_american_spellings_agree():
+    assert pseudonym("phone", "+44 7911 123456", KEY).startswith("+44 ")
+    assert pseudonym("phone", "+353 1 234 5678", KEY).startswith("+353 ")
+    spellings = [re.sub(r"\D", "", pseudonym("phone", p, KEY))[-10:] for p in ("+1 212-555-0188", "(212) 555-0188", "+12125550188")]
+    assert len(set(spellings)) == 1
+    assert replace_personal_data("+44 7911 123456 5 times", KEY)[0].endswith(" 5 times")
+    assert replace_personal_data("+1 112-555-0188", KEY)[1] == []
+
+
 def test_equal_values_stay_linked_across_documents(spark):
     rows = [(1, "mail jane.doe@example.org on 2011-12-09", None, None, None), (2, "x\nJane.Doe@example.org wrote", None, None, None), (3, None, None, None, None), (4, "", None, None, None), (5, "word " * 300_000 + "123-45-6789", None, None, None)]
     df = spark.createDataFrame(rows, SCHEMA).withColumnRenamed("lang", "pseudonyms")

@@ -26,6 +26,7 @@ ROUNDS = 8
 _FIRST_DAY, _LAST_DAY = dt.date(1900, 1, 1).toordinal(), dt.date(2099, 12, 31).toordinal()
 _ALPHABETS = ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
 _HEX = "0123456789abcdef"
+_TWO_DIGIT_CODES = frozenset("20 27 30 31 32 33 34 36 39 40 41 43 44 45 46 47 48 49 51 52 53 54 55 56 57 58 60 61 62 63 64 65 66 81 82 84 86 90 91 92 93 94 95 98".split())
 
 # Each kind's pattern; the first that matches at a place wins.
 PATTERNS = {
@@ -36,7 +37,7 @@ PATTERNS = {
     "iban": r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
     "date": r"(?<!\w)(?<![0-9][./-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}[./][0-9]{2}[./][0-9]{4})(?![\w-])",
     "ip": r"(?<!\w)(?<![0-9]\.)[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?!\.?[0-9])",
-    "phone": r"(?<!\w)(?<![0-9][.-])(?:\+[0-9]{1,3}[ .-]?)?\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![\w-])|\+[0-9]{1,3}(?:[ .-]?[0-9]{2,4}){3,4}(?![\w-])",
+    "phone": r"(?<!\w)(?<![0-9][.-])(?:(?:\+1[ .-]?)?\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}|\+1(?:\)?[ .-]?\(?[0-9]){10}|\+[0-9](?:\)?[ .-]?\(?[0-9]){6,14}(?<![ .-][0-9]))(?![\w-])",
     "ssn": r"(?<!\w)(?<![0-9]-)[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])",
     "card": r"(?<!\w)(?<![0-9][.-])(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5})(?![\w-])",
 }
@@ -93,9 +94,15 @@ def iban_valid(code: str) -> bool:
 
 
 def phone_valid(digits: str) -> bool:
+    """Whether a North American number, without its country code, has a possible area code and exchange."""
     return len(digits) < 10 or (digits[-10] in "23456789" and digits[-7] in "23456789")
 
 
+def country_code(digits: str) -> str:
+    """The country code that an international phone number begins with."""
+    return digits[: 1 if digits[0] in "17" else 2 if digits[:2] in _TWO_DIGIT_CODES else 3]
+
+
 def ssn_valid(digits: str) -> bool:
     return digits[:3] not in ("000", "666") and digits[0] != "9" and digits[3:5] != "00" and digits[5:] != "0000"
 
@@ -140,10 +147,13 @@ def pseudonym(kind: str, text: str, key: bytes) -> str | None:
     # Numbers: spaces and signs stay in place, and don't count.
     plain = re.sub(r"[^A-Za-z0-9]", "", text)
     check = _CHECKS[kind]
-    if not check(plain):
+    code = country_code(plain) if kind == "phone" and text[0] == "+" else ""
+    if code not in ("", "1"):
+        check = lambda _: True  # other countries' numbers have rules of their own
+    if not check(plain[len(code) :]):
         return None
-    if kind == "phone" and len(plain) > 10:
-        new = plain[:-10] + permute_text(plain[-10:], key, kind, check)
+    if code:
+        new = code + permute_text(plain[len(code) :], key, kind, check)
     elif kind == "iban":
         new = plain[:2] + permute_text(plain[2:], key, kind, lambda s: check(plain[:2] + s))
     else:
