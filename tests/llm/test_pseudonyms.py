@@ -21,8 +21,8 @@ def test_permutation_is_one_to_one(size):
 # Made-up values in the formats that real ones have.
 VALUES = {
     "card": ["4111 1111 1111 1111", "5500-0000-0000-0004", "378282246310005"],
-    "iban": ["DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432"],
-    "date": ["2011-02-28", "31.12.1999", "01/02/2003"],
+    "iban": ["DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432", "ES91 2100 0418 4502 0005 1332"],
+    "date": ["2011-02-28", "31.12.1999", "01/02/2003", "12/25/1980"],
     "ip": ["192.168.0.1"],
     "phone": ["+1 212-555-0188", "(415) 555-0132", "+12125550188", "+44 7911 123456", "+44 (0)20 7946 0958", "+33 1 23 45 67 89", "+55 11 91234-5678", "+45 12 34 56 78", "+49 151-123-4567"],
     "ssn": ["123-45-6789"],
@@ -57,6 +57,25 @@ def test_what_is_no_personal_data_stays():
     assert replace_personal_data(text, KEY) == (text, [])
 
 
+def test_an_iban_ends_where_its_country_says():
+    for iban in ("ES91 2100 0418 4502 0005 1332", "AT61 1904 3002 3457 3201", "BE68 5390 0754 7034", "DE89 3704 0044 0532 0130 00"):
+        new, found = replace_personal_data(f"{iban} BIC XYZ", KEY)
+        assert [k for k, _ in found] == ["iban"] and new.endswith(" BIC XYZ") and iban not in new, iban
+
+
+def test_months_may_come_first():
+    first, second, iso = (pseudonym("date", d, KEY) for d in ("12/25/1980", "25/12/1980", "1980-12-25"))
+    year, month, day = iso.split("-")
+    assert first == f"{month}/{day}/{year}" and second == f"{day}/{month}/{year}" and int(day) > 12
+
+
+def test_access_keys_need_no_digit():
+    for start in ("AKIA", "ASIA"):
+        text = f"first line\n{start}ABCDEFGHIJKLMNOP"  # made up
+        new, [(kind, _)] = replace_personal_data(text, KEY)
+        assert kind == "access_key" and new != text
+
+
 def test_country_codes_stay_and_north_american_spellings_agree():
     assert pseudonym("phone", "+44 7911 123456", KEY).startswith("+44 ")
     assert pseudonym("phone", "+353 1 234 5678", KEY).startswith("+353 ")

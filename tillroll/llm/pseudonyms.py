@@ -28,13 +28,36 @@ _ALPHABETS = ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTU
 _HEX = "0123456789abcdef"
 _TWO_DIGIT_CODES = frozenset("20 27 30 31 32 33 34 36 39 40 41 43 44 45 46 47 48 49 51 52 53 54 55 56 57 58 60 61 62 63 64 65 66 81 82 84 86 90 91 92 93 94 95 98".split())
 
+# Countries by the length of their IBANs. A word that follows an IBAN may look like its next group.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+_IBANS = "|".join(f"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}" for length, countries in _IBAN_COUNTRIES.items())
+
 # Each kind's pattern; the first that matches at a place wins.
 PATTERNS = {
     "email": r"[A-Za-z0-9][A-Za-z0-9._%+-]*@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}",
     "secret": r"(?i:password|passwd|secret|token|api[_-]?key)[\"']?\s*[=:]\s*[\"']?[A-Za-z0-9_/+.-]{6,}",
     "access_key": r"\b(?:AKIA|ASIA)[A-Z0-9]{16}\b",
     "hex_key": r"\b[0-9a-f]{32,64}\b",
-    "iban": r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
+    "iban": rf"\b(?=[A-Z]{{2}}[0-9]{{2}})(?:{_IBANS}|[A-Z]{{2}}[0-9]{{2}}(?: ?[A-Z0-9]{{4}}){{2,7}}(?: ?[A-Z0-9]{{1,3}})?)\b",
     "date": r"(?<!\w)(?<![0-9][./-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}[./][0-9]{2}[./][0-9]{4})(?![\w-])",
     "ip": r"(?<!\w)(?<![0-9]\.)[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?!\.?[0-9])",
     "phone": r"(?<!\w)(?<![0-9][.-])(?:(?:\+1[ .-]?)?\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}|\+1(?:\)?[ .-]?\(?[0-9]){10}|\+[0-9](?:\)?[ .-]?\(?[0-9]){6,14}(?<![ .-][0-9]))(?![\w-])",
@@ -42,8 +65,8 @@ PATTERNS = {
     "card": r"(?<!\w)(?<![0-9][.-])(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5})(?![\w-])",
 }
 _ANY = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items()))
-# Only lines with one of these characters can hold any of them.
-_SIGN = re.compile(r"[0-9@=:]")
+# Only lines with one of these can hold any of them.
+_SIGN = re.compile(r"[0-9@=:]|A[KS]IA")
 
 
 def permute(value: int, size: int, key: bytes, kind: str) -> int:
@@ -110,18 +133,39 @@ def ssn_valid(digits: str) -> bool:
 _CHECKS = {"card": luhn, "iban": iban_valid, "phone": phone_valid, "ssn": ssn_valid}
 
 
+def _day(year: str, month: str, day: str) -> int | None:
+    """The number of a day from 1900 to 2099, or None if there is no such day."""
+    try:
+        number = dt.date(int(year), int(month), int(day)).toordinal()
+    except ValueError:
+        return None
+    return number if _FIRST_DAY <= number <= _LAST_DAY else None
+
+
 def _date(text: str, key: bytes) -> str | None:
-    """The date's pseudonym in its own notation (day before month where dots or slashes stand)."""
+    """The date's pseudonym in its own notation.
+
+    Where dots or slashes stand, the day comes before the month, or after it if there is no
+    such date else. Days after the 12th get such days again, so that a pseudonym is read in
+    the same order as its date.
+    """
     sep = text[4] if text[4] == "-" else text[2]
-    fields = text.split(sep) if sep in "./-" else []
-    try:
-        day = dt.date(*map(int, fields if sep == "-" else fields[::-1])).toordinal()
-    except (ValueError, TypeError):
+    fields = text.split(sep)
+    if len(fields) != 3:
         return None
-    if not _FIRST_DAY <= day <= _LAST_DAY:
+    for order in ((0, 1, 2),) if sep == "-" else ((2, 1, 0), (2, 0, 1)):
+        number = _day(*(fields[i] for i in order))
+        if number is not None:
+            break
+    else:
         return None
-    new = dt.date.fromordinal(_FIRST_DAY + permute(day - _FIRST_DAY, _LAST_DAY - _FIRST_DAY + 1, key, "date")).isoformat().split("-")
-    return sep.join(new if sep == "-" else new[::-1])
+    late = dt.date.fromordinal(number).day > 12
+    while True:
+        number = _FIRST_DAY + permute(number - _FIRST_DAY, _LAST_DAY - _FIRST_DAY + 1, key, "date")
+        if (dt.date.fromordinal(number).day > 12) == late:
+            break
+    new = dt.date.fromordinal(number).isoformat().split("-")
+    return sep.join(new[order.index(i)] for i in range(3))
 
 
 def pseudonym(kind: str, text: str, key: bytes) -> str | None:
