@@ -32,7 +32,7 @@ def spark_rows(df) -> list[tuple]:
     return normalise(tuple(r) for r in df.collect())
 
 
-def duckdb_rows(sql: str, data_dir: str, tables=("order_lines", "excluded_codes", "line_events", "csv_lines", "segment_rules")) -> list[tuple]:
+def duckdb_rows(sql: str, data_dir: str, tables=("order_lines", "excluded_codes", "line_events", "csv_lines", "segment_rules", "club_lines")) -> list[tuple]:
     con = duckdb.connect()
     for t in tables:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")

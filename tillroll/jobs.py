@@ -19,6 +19,7 @@ from tillroll.operators import (
     baskets,
     customers,
     feed,
+    history,
     identity,
     models,
     products,
@@ -288,6 +289,22 @@ def monthly_rfm_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.monthly_rfm_snapshots(Inputs(spark, data_dir).purchases())
 
 
+def sales_with_segment_at_sale(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sold line with the segment its customer held when buying."""
+    inp = Inputs(spark, data_dir)
+    dates = customers.usual_snapshot_dates()
+    periods = history.segment_periods(rfm.snapshot_dim_customers(inp.purchases(), dates), inp.dim_customer(), dates)
+    # The dimension joins every sold line, so it is built and published first.
+    stored = inp.publish(periods, config.ANALYTICS_LAYER, "customer_segment_periods")
+    return history.sales_with_segment_at_sale(inp.fact(), stored, dates)
+
+
+def customer_rfm_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers whose scores changed from one month end to the next."""
+    dates = customers.usual_snapshot_dates()
+    return history.customer_rfm_drift(rfm.snapshot_dim_customers(Inputs(spark, data_dir).purchases(), dates), dates)
+
+
 # -- products and baskets ----------------------------------------------------
 
 

@@ -279,15 +279,14 @@ def month_end_dates(first: dt.date, last: dt.date) -> list[dt.date]:
     return out
 
 
-def monthly_rfm_snapshots(
-    purchases: DataFrame,
-    first_month_end: dt.date = dt.date(2009, 12, 31),
-    last_month_end: dt.date = dt.date(2011, 11, 30),
-    final_date: dt.date = config.AS_OF,
-) -> DataFrame:
+def usual_snapshot_dates() -> list[dt.date]:
+    """The month ends for which customers are segmented, and the date of the latest segments."""
+    return month_end_dates(dt.date(2009, 12, 31), dt.date(2011, 11, 30)) + [config.AS_OF]
+
+
+def monthly_rfm_snapshots(purchases: DataFrame, dates: Sequence[dt.date] | None = None) -> DataFrame:
     """Segment sizes and revenue at every month end (and the final date), each snapshot ranked on its own."""
-    dates = month_end_dates(first_month_end, last_month_end) + [final_date]
-    snaps = snapshot_dim_customers(purchases, dates)
+    snaps = snapshot_dim_customers(purchases, dates or usual_snapshot_dates())
     return snaps.groupBy("snapshot_date", "segment_label").agg(
         F.count(F.lit(1)).alias("customers"),
         F.sum("total_revenue").cast("decimal(28,2)").alias("revenue"),

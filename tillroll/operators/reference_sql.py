@@ -1,8 +1,8 @@
 """DuckDB SQL that states what some queries return, used to test them.
 
 Each ``sql/<query>.sql`` file is one query over tables registered under their
-own names; ``{staging}``, ``{customers}`` and ``{feed}`` expand to the shared
-preludes, ``{staging_combined}`` to the staging prelude over a ``combined`` table.
+own names; ``{staging}``, ``{customers}``, ``{feed}`` and ``{snapshots}`` expand to the
+shared preludes, ``{staging_combined}`` to the staging prelude over a ``combined`` table.
 """
 
 from __future__ import annotations
@@ -24,8 +24,9 @@ def reference_sql(name: str) -> str:
     """The SQL of query ``name`` with its preludes expanded."""
     text = _body(name)
     text = text.replace("{staging_combined}", _body("_staging").replace("FROM order_lines", "FROM combined"))
-    text = text.replace("{staging}", _body("_staging")).replace("{customers}", _body("_customers"))
-    return text.replace("{feed}", _body("_feed"))
+    for prelude in ("staging", "customers", "feed", "snapshots"):
+        text = text.replace(f"{{{prelude}}}", _body(f"_{prelude}"))
+    return text
 
 
 def available() -> list[str]:

@@ -210,26 +210,22 @@ def snapshot_dim_customers(
     sums over a customer's few snapshots then give the metrics of each, and a
     snapshot without new lines takes those of the one before.
     """
-    dates = F.array(*[date_lit(d) for d in sorted(set(snapshot_dates))])
+    dates = sorted(set(snapshot_dates))
 
     def first_snapshot(day: Column) -> Column:
-        return F.array_min(F.filter(dates, lambda d: d >= day))
+        # Plain comparisons stay in generated code; a search in an array would not.
+        return F.least(date_lit(dates[-1]), *[F.when(day <= date_lit(d), date_lit(d)) for d in dates])
 
     dated = purchases.filter(
         F.col("invoice_date").isNotNull() & (F.col("invoice_date") <= date_lit(max(snapshot_dates)))
     )
-    daily = dated.groupBy("customer_id", "invoice_id", "invoice_date").agg(
+    invoices = dated.groupBy("customer_id", "invoice_id", first_snapshot(F.col("invoice_date")).alias("since")).agg(
+        F.min("invoice_date").alias("first_date"),
+        F.max("invoice_date").alias("last_date"),
         F.count(F.lit(1)).alias("lines"),
         F.sum("quantity").alias("units"),
         F.sum("line_revenue").alias("revenue"),
     )
-    invoices = daily.groupBy("customer_id", "invoice_id", first_snapshot(F.col("invoice_date")).alias("since")).agg(
-        F.min("invoice_date").alias("first_date"),
-        F.max("invoice_date").alias("last_date"),
-        F.sum("lines").alias("lines"),
-        F.sum("units").alias("units"),
-        F.sum("revenue").alias("revenue"),
-    )
     # An invoice dated on both sides of a snapshot is one order, counted where it starts.
     starts = F.col("since") == F.min("since").over(Window.partitionBy("customer_id", "invoice_id"))
     added = invoices.withColumn("starts", starts & F.col("invoice_id").isNotNull()).groupBy("customer_id", "since").agg(
@@ -258,7 +254,7 @@ def snapshot_dim_customers(
         F.max("last_date").over(so_far).alias("last_date"),
         *[F.sum(c).over(so_far).alias(c) for c in ("orders", "lines", "units", "revenue")],
     )
-    holds = F.filter(dates, lambda d: (d >= F.col("since")) & (F.col("until").isNull() | (d < F.col("until"))))
+    holds = F.filter(F.array(*[date_lit(d) for d in dates]), lambda d: (d >= F.col("since")) & (F.col("until").isNull() | (d < F.col("until"))))
     metrics = _derived_metrics(running.withColumn("snapshot_date", F.explode(holds)), F.col("snapshot_date"), "snapshot_date")
     scored = rfm_scores(metrics, group_cols=("snapshot_date",))
     return label_customers(scored, rules).select("snapshot_date", *DIM_CUSTOMER_COLUMNS)
