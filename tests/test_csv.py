@@ -36,7 +36,7 @@ def test_upload_parsing(spark):
     lines = spark.createDataFrame(LINES, CSV_LINE_SCHEMA)
     classified = csv_upload.classify_lines(lines)
     rows = csv_upload.accepted_records(classified).collect()
-    # A wrong first line costs only itself, not the records after it.
+    # The first line is the header, also a wrong one; it costs no record after it.
     assert [r.invoice for r in rows if r.file_name == "b.csv"] == ["1010"]
     accepted = {r.line_no: r for r in rows if r.file_name == "a.csv"}
     assert sorted(accepted) == [2, 3, 12]
@@ -55,12 +55,39 @@ def test_upload_parsing(spark):
         ("a.csv", 9): "field_count",
         ("a.csv", 10): "bad_timestamp",
         ("a.csv", 11): "field_count",
-        ("b.csv", 1): "field_count",
     }
+    assert [tuple(r) for r in csv_upload.wrong_headers(classified).collect()] == [("b.csv", "wrong,header")]
     summary = {(r.file_name, r.reason): (r.rejected_lines, r.first_line_no) for r in csv_upload.reject_summary(csv_upload.rejected_lines(classified)).collect()}
     assert summary[("a.csv", "bad_timestamp")] == (2, 7)
 
 
+def _parsed(spark, *lines):
+    """Each line's number of fields, fields and reason, as a line in the middle of a file."""
+    rows = spark.createDataFrame([("a.csv", i, line) for i, line in enumerate(lines, 2)], CSV_LINE_SCHEMA)
+    return [(r.n_fields, r.fields, r.reason) for r in csv_upload.classify_lines(rows).orderBy("line_no").collect()]
+
+
+def test_very_long_lines_cost_only_themselves(spark):
+    """Fields of a megabyte, full of quotes, commas or both (made up)."""
+    good = "1,A1,MUG,1,2011-12-04 09:30:00,1.00,1,UK"
+    million = 1_000_000
+    text = '""' * (million // 2)
+    found = _parsed(spark, good, f'1,A1,"{text}",1,2011-12-04 09:30:00,1.00,1,UK', '"' * (million + 1), "," * million, '"a,' * (million // 3), '"",' * (million // 3), good)
+    assert found[0] == found[-1] == (8, good.split(","), None)
+    assert found[1][0] == 8 and found[1][1][2] == '"' * (million // 2) and found[1][2] is None
+    assert [reason for *_, reason in found[2:-1]] == ["field_count"] * 4
+    assert found[3][0] == million + 1
+
+
+def test_quotes_and_line_separators(spark):
+    """Quotes enclose a whole field or are plain text; characters that end lines elsewhere end no value here."""
+    rest = "1,2011-12-04 09:30:00,1.00,1,UK"
+    found = _parsed(spark, f'1,a"b,"x\u2028,\u0085""y""",{rest}', f'1,"a"b,"a" ,{rest}', "1,A,B,1\u2028,2011-12-04 09:30:00,1.00,1,UK", "1,A,B,1,2011-12-04 09:30:00\u0085,1.00,1,UK", "1,A,B,1,2011-12-04 09:30:00,1.00\u2029,1,UK", f'1,"",,{rest}')
+    assert found[0][1][1:3] == ['a"b', 'x\u2028,\u0085"y"'] and found[1][1][1:3] == ['"a"b', '"a" ']
+    assert [reason for *_, reason in found] == [None, None, "bad_quantity", "bad_timestamp", "bad_price", None]
+    assert found[5][1][1:3] == ["", None]
+
+
 def test_extract_round_trip_keeps_values(spark):
     rows = [
         ("1001", "A1", " RED MUG ", 2, dt.datetime(2011, 12, 4, 9, 30), Decimal("1.00"), "", "France"),

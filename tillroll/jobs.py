@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,7 +34,7 @@ from tillroll.operators import (
     trends,
 )
 from tillroll.functions.calendar import date_lit
-from tillroll.plans import exports, layers, merge
+from tillroll.plans import exports, layers, merge, rebuild
 from tillroll.schemas import RAW_COLUMNS
 from tillroll.sources import csv_upload, tables
 from tillroll.storage import name_version, new_version_path, publish_table, schema_name, warehouse_root
@@ -487,6 +488,7 @@ def ingest_raw_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = Inputs(spark, data_dir)
     classified = csv_upload.classify_lines(tables.csv_lines(spark, data_dir))
     inp.publish(csv_upload.rejected_lines(classified), config.RAW_LAYER, "csv_rejects")
+    inp.publish(csv_upload.wrong_headers(classified), config.RAW_LAYER, "csv_wrong_headers")
     return inp.publish(csv_upload.accepted_records(classified), config.RAW_LAYER, "raw_upload")
 
 
@@ -497,6 +499,17 @@ def load_csv_files(spark: SparkSession, paths: str | list[str], schema: str) ->
     return publish_table(csv_upload.accepted_records(classified).select(*RAW_COLUMNS), schema, "raw_transactions")
 
 
+def rebuild_from_csv_files(spark: SparkSession, paths: str | list[str], excluded: Iterable[str], schema_prefix: str) -> DataFrame:
+    """Rebuild all layers and extracts from CSV files; returns the segmented customers.
+
+    Tables are named ``<schema_prefix>_<layer>.<table>``; the extracts lie in the warehouse
+    under ``<schema_prefix>_exports/dashboard``.
+    """
+    out_dir = os.path.join(warehouse_root(spark), f"{schema_prefix}_exports", "dashboard")
+    put = lambda rows, layer, table: publish_table(rows, f"{schema_prefix}_{layer}", table)
+    return rebuild.rebuild_from_files(spark, paths, excluded, put, out_dir)
+
+
 def ingest_reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected CSV lines per file and reason."""
     classified = csv_upload.classify_lines(tables.csv_lines(spark, data_dir))

@@ -6,11 +6,13 @@ passes through Python. The rules:
 
 * one trailing carriage return is removed from every line; a byte-order mark
   before the first line is ignored;
-* line 1 of a file is its header and must name the eight raw columns in order;
-  later copies of the header and empty lines are skipped;
-* a record splits on commas outside double quotes; a quoted field may hold
-  commas and doubled quotes; an unquoted empty field is NULL, a quoted empty
-  field is the empty string; text is never trimmed;
+* line 1 of a file is its header; one that doesn't name the eight raw columns in
+  order is reported, and its file is loaded all the same;
+* later copies of the header and empty lines are skipped. Where lines have no number,
+  every copy of the header is skipped and every other line is a record;
+* a field in double quotes may hold commas and doubled quotes; any other field ends at
+  the next comma; an unquoted empty field is NULL, a quoted empty field is the
+  empty string; text is never trimmed;
 * a record is rejected for the first failing check of: exactly eight fields,
   a quantity of an optional sign and digits, a timestamp
   ``yyyy-MM-dd HH:mm:ss`` naming a real time, a price with at most two decimal
@@ -26,19 +28,23 @@ from tillroll.schemas import RAW_COLUMNS
 
 HEADER = ",".join(RAW_COLUMNS)
 
-# Split on commas followed by an even number of quotes, i.e. outside quotes.
-_FIELD_SPLIT = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-_QUANTITY = "^[+-]?[0-9]+$"
-_TIMESTAMP = "^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-_PRICE = "^[+-]?([0-9]+([.][0-9]{0,2})?|[.][0-9]{1,2})$"
+_BOM = "\ufeff"
+
+# Fields are taken from left to right, each with the comma before it. Nothing that a
+# repetition has taken is given back, so that a line is read once, however long it is.
+_QUOTED = '"[^"]*+(?:""[^"]*+)*+"'
+_FIELD = f"(?s),({_QUOTED}(?=,|\\z)|[^,]*+)"
+_QUANTITY = "^[+-]?[0-9]+\\z"
+_TIMESTAMP = "^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\\z"
+_PRICE = "^[+-]?([0-9]+([.][0-9]{0,2})?|[.][0-9]{1,2})\\z"
 
 REASONS = ("field_count", "bad_quantity", "bad_timestamp", "bad_price")
 
 
 def _unquote(field: Column) -> Column:
     """Field text: quotes removed and doubled quotes undone; NULL for an unquoted empty field."""
-    quoted = field.rlike('^".*"$') & (F.length(field) >= 2)
-    inner = F.regexp_replace(F.regexp_extract(field, '^"(.*)"$', 1), '""', '"')
+    quoted = field.rlike(f"^{_QUOTED}\\z")
+    inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(quoted, inner).when(field == "", F.lit(None).cast("string")).otherwise(field)
 
 
@@ -60,22 +66,27 @@ def file_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
-    """Each line with ``kind`` (skip for headers and empty lines, or record) and for records its fields and reason."""
-    text = F.regexp_replace(F.col("line"), "\r\\z", "")
-    text = F.when(F.col("line_no") == 1, F.regexp_replace(text, "^\ufeff", "")).otherwise(text)
-    prepared = lines.select("file_name", "line_no", "line", text.alias("text"))
-    kind = F.when(F.col("text").isin(HEADER, ""), F.lit("skip")).otherwise(F.lit("record"))
-    fields = F.transform(F.split(F.col("text"), _FIELD_SPLIT, -1), _unquote)
-    parsed = prepared.select("file_name", "line_no", "line", kind.alias("kind"), fields.alias("fields"))
-    qty = _blank_to_null(F.col("fields")[3])
-    ts = _blank_to_null(F.col("fields")[4])
-    price = _blank_to_null(F.col("fields")[5])
+    """Each line with its ``kind``, and for records the number of fields, the first eight fields and the reason to reject it.
+
+    The kind is ``record``, ``skip`` (headers and empty lines) or ``wrong_header``.
+    """
+    prepared = lines.select("file_name", "line_no", "line", F.regexp_replace("line", "\r\\z", "").alias("text"))
+    is_header = F.col("text").isin(HEADER, _BOM + HEADER)
+    kind = (
+        F.when(F.col("line_no") == 1, F.when(is_header, "skip").otherwise("wrong_header"))
+        .when(F.col("text").isin(HEADER, "") | (F.col("line_no").isNull() & is_header), "skip")
+        .otherwise("record")
+    )
+    split = prepared.select("file_name", "line_no", "line", kind.alias("kind"), F.regexp_extract_all(F.concat(F.lit(","), "text"), F.lit(_FIELD)).alias("split"))
+    fields = F.transform(F.slice("split", 1, len(RAW_COLUMNS)), _unquote)
+    parsed = split.select("file_name", "line_no", "line", "kind", F.size("split").alias("n_fields"), fields.alias("fields"))
+    qty, ts, price = (_blank_to_null(F.get("fields", F.lit(i))) for i in (3, 4, 5))
     bad_qty = qty.isNotNull() & (~qty.rlike(_QUANTITY) | qty.try_cast("bigint").isNull())
     bad_ts = ts.isNotNull() & (~ts.rlike(_TIMESTAMP) | ts.try_cast("timestamp_ntz").isNull())
     bad_price = price.isNotNull() & (~price.rlike(_PRICE) | price.try_cast("decimal(10,2)").isNull())
     reason = (
         F.when(F.col("kind") != "record", F.lit(None).cast("string"))
-        .when(F.size("fields") != len(RAW_COLUMNS), F.lit("field_count"))
+        .when(F.col("n_fields") != len(RAW_COLUMNS), F.lit("field_count"))
         .when(bad_qty, F.lit("bad_quantity"))
         .when(bad_ts, F.lit("bad_timestamp"))
         .when(bad_price, F.lit("bad_price"))
@@ -106,6 +117,11 @@ def rejected_lines(classified: DataFrame) -> DataFrame:
     return classified.filter(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
 
 
+def wrong_headers(classified: DataFrame) -> DataFrame:
+    """Files whose first line isn't the usual header, with that line."""
+    return classified.filter(F.col("kind") == "wrong_header").select("file_name", "line")
+
+
 def reject_summary(rejected: DataFrame) -> DataFrame:
     """Rejected lines per file and reason, with the first such line number."""
     return rejected.groupBy("file_name", "reason").agg(
