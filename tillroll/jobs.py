@@ -23,10 +23,12 @@ from tillroll.operators import (
     history,
     identity,
     models,
+    periods,
     products,
     profiling,
     quality,
     reports,
+    restock,
     rfm,
     sketches,
     staging,
@@ -63,6 +65,9 @@ class Inputs:
     def purchases(self) -> DataFrame:
         return staging.stg_purchases(self.stg())
 
+    def club_purchases(self) -> DataFrame:
+        return staging.stg_purchases(staging.stg_transactions(tables.club_lines(self.spark, self.data_dir), self.codes()))
+
     def returns(self) -> DataFrame:
         return staging.stg_returns(self.stg())
 
@@ -370,6 +375,11 @@ def next_basket_recommendation(spark: SparkSession, data_dir: str) -> DataFrame:
     return baskets.next_basket_recommendation(Inputs(spark, data_dir).purchases())
 
 
+def club_restock_recommendation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten products for each member of the reorder club to restock."""
+    return restock.restock_recommendations(Inputs(spark, data_dir).club_purchases())
+
+
 # -- data quality ------------------------------------------------------------
 
 
@@ -473,6 +483,13 @@ def approx_heavy_hitter_products(spark: SparkSession, data_dir: str) -> DataFram
     return sketches.approx_heavy_hitter_products(Inputs(spark, data_dir).purchases())
 
 
+def distinct_customers_any_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct and returning customers of periods, from stored daily summaries."""
+    inp = Inputs(spark, data_dir)
+    days = inp.publish(periods.daily_buyers(inp.purchases()), config.ANALYTICS_LAYER, "daily_buyers")
+    return periods.distinct_customers(days, periods.weekly_periods(spark))
+
+
 # -- layers, uploads, exports and merges ---------------------------------------
 
 

@@ -24,6 +24,11 @@ def order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "order_lines").select(*RAW_COLUMNS)
 
 
+def club_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order lines of the reorder club, with the columns of the raw order lines."""
+    return read_table(spark, data_dir, "club_lines").select(*RAW_COLUMNS)
+
+
 def line_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order lines delivered one at a time by the feed, with event id and arrival time."""
     return read_table(spark, data_dir, "line_events")
