@@ -40,7 +40,7 @@ from tillroll.plans import exports, layers, merge, rebuild
 from tillroll.schemas import RAW_COLUMNS
 from tillroll.sources import csv_upload, tables
 from tillroll.storage import name_version, new_version_path, publish_table, schema_name, warehouse_root
-from tillroll.streaming import runner
+from tillroll.streaming import cancellations, runner, views
 
 
 class Inputs:
@@ -311,6 +311,11 @@ def customer_rfm_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.customer_rfm_drift(rfm.snapshot_dim_customers(Inputs(spark, data_dir).purchases(), dates), dates)
 
 
+def reorder_survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of customers who haven't ordered again after so many days."""
+    return customers.reorder_survival_curve(Inputs(spark, data_dir).purchases())
+
+
 # -- products and baskets ----------------------------------------------------
 
 
@@ -592,6 +597,12 @@ def event_redelivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.event_redelivery_report(tables.line_events(spark, data_dir))
 
 
+def late_revenue_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each order month's feed revenue became known as late lines arrived."""
+    events = merge.distinct_events(tables.line_events(spark, data_dir))
+    return feed.late_revenue_by_month(views.feed_purchases(events, Inputs(spark, data_dir).codes()))
+
+
 # -- live feed (Structured Streaming) ---------------------------------------------
 
 
@@ -642,6 +653,14 @@ def stream_line_events_to_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run_view(spark, data_dir, runner.raw_loader_view()).events().select(*runner.EVENT_COLUMNS)
 
 
+def stream_cancellations_matched(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each cancellation of the feed with the purchase it most likely undoes."""
+    codes = Inputs(spark, data_dir).codes()
+    matcher = cancellations.CancellationMatcher(spark, tables.table_path(data_dir, "line_events"), codes)
+    matcher.run()
+    return matcher.results()
+
+
 def stream_revenue_with_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly feed revenue finalised after a two-hour lateness allowance."""
     codes = Inputs(spark, data_dir).codes()

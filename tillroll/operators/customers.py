@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll import config
-from tillroll.functions.calendar import month_start
+from tillroll.functions.calendar import date_lit, month_start
 from tillroll.functions.exact import pct
 from tillroll.operators.ranking import ranked_within_groups, top_k_per_group
 from tillroll.operators.rfm import rfm_scores, snapshot_dim_customers
@@ -317,3 +317,21 @@ def segment_return_rates(dim_customer: DataFrame, stg: DataFrame) -> DataFrame:
             "return_rate_pct"
         ),
     )
+
+
+def reorder_survival_curve(purchases: DataFrame, as_of: dt.date = config.AS_OF) -> DataFrame:
+    """Share of customers who haven't ordered again after so many days (Kaplan-Meier estimate).
+
+    A customer's wait runs from the first order day to the next. One who hasn't ordered again
+    counts as waiting up to ``as_of``, and no longer. There is one row for each length of a wait
+    that ended, so the running totals go over no more rows than the calendar has days.
+    """
+    dated = purchases.filter(F.col("invoice_date") <= date_lit(as_of))
+    first_two = F.slice(F.sort_array(F.collect_set("invoice_date")), 1, 2)
+    days = dated.groupBy("customer_id").agg(first_two.alias("d")).select(F.col("d")[0].alias("first"), F.get("d", F.lit(1)).alias("again"))
+    waits = days.select(F.datediff(F.coalesce("again", date_lit(as_of)), "first").alias("days"), F.col("again").isNotNull().alias("ended"))
+    per_day = waits.groupBy("days").agg(F.count(F.lit(1)).alias("waits"), F.count_if("ended").alias("reordered"))
+    at_least = Window.orderBy(F.col("days").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    up_to = Window.orderBy("days").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    at_risk = per_day.withColumn("at_risk", F.sum("waits").over(at_least)).filter("reordered > 0")
+    return at_risk.select("days", "at_risk", "reordered", F.product(1 - F.col("reordered") / F.col("at_risk")).over(up_to).alias("survival"))

@@ -1,10 +1,12 @@
-"""Batch reports on the order-line feed: late arrivals and redeliveries."""
+"""Batch reports on the order-line feed: late arrivals, what they add to past months, and redeliveries."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions.calendar import month_start
+from tillroll.functions.exact import pct
 from tillroll.plans.merge import distinct_events
 
 _MICROS_PER_HOUR = 3_600_000_000
@@ -43,3 +45,21 @@ def event_redelivery_report(events: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("events"),
         F.sum(repeats).cast("bigint").alias("repeat_deliveries"),
     )
+
+
+def late_revenue_by_month(purchases: DataFrame) -> DataFrame:
+    """How each order month's revenue became known: per months between order and arrival, and in total up to then.
+
+    ``purchases`` are feed purchases, one row per event with its first arrival.
+    """
+    month_no = lambda c: F.year(c) * 12 + F.month(c)
+    parts = (
+        purchases.filter(F.col("invoicedate").isNotNull())
+        .groupBy(month_start(F.col("invoicedate")).alias("order_month"), (month_no("first_arrived_at") - month_no("invoicedate")).cast("int").alias("months_later"))
+        .agg(F.count(F.lit(1)).alias("lines"), F.sum("revenue").cast("decimal(28,2)").alias("revenue"))
+    )
+    month = Window.partitionBy("order_month")
+    so_far = month.orderBy("months_later").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    known = F.sum("revenue").over(so_far).cast("decimal(28,2)")
+    sums = parts.withColumn("known_revenue", known).withColumn("total", F.sum("revenue").over(month).cast("decimal(28,2)"))
+    return sums.withColumn("known_pct", pct(F.col("known_revenue"), F.col("total"), places=2, part_scale=2, whole_scale=2)).drop("total")

@@ -109,3 +109,9 @@ def publish_table(df: DataFrame, schema: str, table: str) -> DataFrame:
     path = new_version_path(spark, schema, table)
     df.write.parquet(path)
     return name_version(spark, path, schema, table)
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder; only for folders that the caller wrote itself in this run."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
