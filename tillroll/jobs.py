@@ -22,6 +22,7 @@ from tillroll.operators import (
     feed,
     history,
     identity,
+    levels,
     models,
     periods,
     products,
@@ -30,6 +31,7 @@ from tillroll.operators import (
     reports,
     restock,
     rfm,
+    sequences,
     sketches,
     staging,
     star,
@@ -39,7 +41,7 @@ from tillroll.functions.calendar import date_lit
 from tillroll.plans import exports, layers, merge, rebuild
 from tillroll.schemas import RAW_COLUMNS
 from tillroll.sources import csv_upload, tables
-from tillroll.storage import name_version, new_version_path, publish_table, schema_name, warehouse_root
+from tillroll.storage import SCHEMA_PREFIX_CONF, name_version, new_version_path, publish_table, schema_name, warehouse_root
 from tillroll.streaming import cancellations, runner, views
 
 
@@ -316,6 +318,13 @@ def reorder_survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.reorder_survival_curve(Inputs(spark, data_dir).purchases())
 
 
+def segment_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each month end's segments bought in the 91 days after it."""
+    purchases = Inputs(spark, data_dir).purchases()
+    dates = [d for d in customers.usual_snapshot_dates() if d <= dt.date(2011, 8, 31)]
+    return history.segment_backtest(rfm.snapshot_dim_customers(purchases, dates), purchases, dates)
+
+
 # -- products and baskets ----------------------------------------------------
 
 
@@ -385,6 +394,21 @@ def club_restock_recommendation(spark: SparkSession, data_dir: str) -> DataFrame
     return restock.restock_recommendations(Inputs(spark, data_dir).club_purchases())
 
 
+def purchase_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products that many reorder-club customers buy one after another."""
+    return sequences.purchase_sequences(Inputs(spark, data_dir).club_purchases())
+
+
+def product_influence_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly each reorder-club product leads on to others in the next order."""
+    return sequences.product_influence_rank(Inputs(spark, data_dir).club_purchases())
+
+
+def sales_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weeks in which a product's sales moved to a lastingly different level."""
+    return levels.sales_level_shifts(Inputs(spark, data_dir).purchases())
+
+
 # -- data quality ------------------------------------------------------------
 
 
@@ -419,6 +443,11 @@ def customer_identity_components(spark: SparkSession, data_dir: str) -> DataFram
     return identity.customer_identity_components(Inputs(spark, data_dir).raw())
 
 
+def split_account_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers split over several id spellings, and the segment of the whole account."""
+    return identity.split_account_segments(Inputs(spark, data_dir).purchases())
+
+
 # -- trends ------------------------------------------------------------------
 
 
@@ -505,6 +534,18 @@ def refresh_all_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     return layers.layer_row_counts(stored)
 
 
+def publish_named_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the eight tables as raw.*, staging.* and analytics.*, and profile their columns by name.
+
+    With ``tillroll.schema.prefix`` set, the schemas are ``<prefix>_raw`` and so on.
+    """
+    inp = Inputs(spark, data_dir)
+    prefix = spark.conf.get(SCHEMA_PREFIX_CONF, None)
+    schema = lambda layer: f"{prefix}_{layer}" if prefix else layer
+    layers.materialize_layers(spark, inp.raw(), inp.codes(), lambda rows, layer, table: publish_table(rows, schema(layer), table))
+    return layers.column_profile({(layer, table): spark.table(f"{schema(layer)}.{table}") for _, layer, table in layers.LAYER_TABLES})
+
+
 def ingest_raw_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the uploaded CSV lines into the raw table, quarantining bad lines."""
     inp = Inputs(spark, data_dir)

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.calendar import date_lit
+from tillroll.functions.exact import pct
 
 SCORES = ("r", "f", "m")
 
@@ -86,3 +87,25 @@ def customer_rfm_drift(snapshots: DataFrame, dates: Sequence[dt.date]) -> DataFr
         "segment_label",
         F.col("before.segment_label").alias("prev_segment_label"),
     )
+
+
+def segment_backtest(snapshots: DataFrame, purchases: DataFrame, dates: Sequence[dt.date], days: int = 91) -> DataFrame:
+    """What the customers of each snapshot's segments bought in the ``days`` after it.
+
+    Purchases are first summed per customer and snapshot; a day counts for each of the few
+    snapshots that it follows.
+    """
+    day = F.col("invoice_date")
+    followed = F.filter(F.array(*[date_lit(d) for d in sorted(set(dates))]), lambda d: (day > d) & (day <= F.date_add(d, days)))
+    daily = purchases.filter(day.isNotNull()).groupBy("customer_id", "invoice_date").agg(F.sum("line_revenue").alias("revenue"))
+    later = daily.select("customer_id", F.explode(followed).alias("snapshot_date"), "revenue").groupBy("customer_id", "snapshot_date").agg(F.sum("revenue").alias("next_revenue"))
+    held = snapshots.select("snapshot_date", "customer_id", "segment_label").join(later, ["customer_id", "snapshot_date"], "left")
+    return (
+        held.groupBy("snapshot_date", "segment_label")
+        .agg(
+            F.count(F.lit(1)).alias("customers"),
+            F.count("next_revenue").alias("returning_customers"),
+            F.coalesce(F.sum("next_revenue"), F.lit(0)).cast("decimal(28,2)").alias("next_revenue"),
+        )
+        .select("snapshot_date", "segment_label", "customers", "returning_customers", pct(F.col("returning_customers"), F.col("customers")).alias("returning_pct"), "next_revenue")
+    )

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable, Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,3 +57,16 @@ def materialize_layers(
 def layer_row_counts(stored: dict[str, DataFrame]) -> DataFrame:
     """Eight rows: each table's name and row count, read from the stored tables."""
     return row_counts(stored).select("table_name", F.col("row_count").cast("bigint"))
+
+
+def column_profile(tables: dict[tuple[str, str], DataFrame]) -> DataFrame:
+    """One row per column of the named tables: schema, table, column, all rows, and rows where it is NULL.
+
+    Each table is read once for all its columns.
+    """
+    parts = []
+    for (schema, table), rows in tables.items():
+        counts = rows.agg(F.count(F.lit(1)).alias("row_count"), *[F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in rows.columns])
+        columns = F.array(*[F.struct(F.lit(c.lower()).alias("column_name"), "row_count", F.col(f"null_{c}").alias("null_count")) for c in rows.columns])
+        parts.append(counts.select(F.lit(schema.upper()).alias("schema_name"), F.lit(table.upper()).alias("table_name"), F.inline(columns)))
+    return reduce(DataFrame.unionByName, parts)
