@@ -38,7 +38,7 @@ from tillroll.operators import (
     trends,
 )
 from tillroll.functions.calendar import date_lit
-from tillroll.plans import exports, layers, merge, rebuild
+from tillroll.plans import channels, exports, layers, merge, rebuild
 from tillroll.schemas import RAW_COLUMNS
 from tillroll.sources import csv_upload, tables
 from tillroll.storage import SCHEMA_PREFIX_CONF, name_version, new_version_path, publish_table, schema_name, warehouse_root
@@ -588,6 +588,18 @@ def export_dashboard_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.export_dashboard_extracts(spark, dim, sales, out_dir)
 
 
+def all_channel_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers segmented on the purchases of orders, uploads, feed and reorder club together."""
+    inp = Inputs(spark, data_dir)
+    raw = {
+        "orders": inp.raw(),
+        "upload": ingest_raw_csv(spark, data_dir),
+        "feed": merge.distinct_events(tables.line_events(spark, data_dir)),
+        "club": tables.club_lines(spark, data_dir),
+    }
+    return channels.all_channel_segments(raw, inp.codes(), inp.publish, main="orders")
+
+
 def merge_line_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the feed into the raw table in overlapping batches, each event once."""
     inp = Inputs(spark, data_dir)
