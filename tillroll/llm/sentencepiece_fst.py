@@ -36,8 +36,10 @@ _UNIGRAM, _BPE = 1, 2
 _NORMAL, _UNKNOWN, _USER, _BYTE = 1, 2, 4, 6
 _PENALTY = 10.0  # an unknown character scores this much below the worst piece
 
-# Words whose encodings a Python worker keeps; the table is emptied when it is full.
-WORDS_KEPT = 400_000
+# Words whose encodings a Python worker keeps (about 30 MB), and as many pairs of pieces; a full table is emptied.
+WORDS_KEPT = 150_000
+# Texts are encoded and decoded in parts of about this many bytes, since Python's objects take several times as much.
+PART_BYTES = 4_000_000
 
 
 @dataclass(frozen=True)
@@ -271,7 +273,7 @@ def encode(docs: DataFrame, model: Model, text: str = "text", ids: str = "piece_
         values = pa.Array.from_buffers(pa.int32(), int(offsets[-1]), [None, pa.py_buffer(b"".join(p or b"" for p in packed))])
         return [pa.ListArray.from_arrays(pa.array(offsets), values, mask=pa.array([p is None for p in packed]))]
 
-    return with_columns(docs, [T.StructField(ids, T.ArrayType(T.IntegerType(), False))], make)
+    return with_columns(docs, [T.StructField(ids, T.ArrayType(T.IntegerType(), False))], make, PART_BYTES)
 
 
 def decode(docs: DataFrame, model: Model, ids: str = "piece_ids", text: str = "decoded") -> DataFrame:
@@ -284,7 +286,7 @@ def decode(docs: DataFrame, model: Model, ids: str = "piece_ids", text: str = "d
         spans = zip(offsets[:-1], offsets[1:], column.is_valid().to_pylist(), strict=True)
         return [pa.array([decoder.decode(values[a:b]) if ok else None for a, b, ok in spans], pa.string())]
 
-    return with_columns(docs, [T.StructField(text, T.StringType())], make)
+    return with_columns(docs, [T.StructField(text, T.StringType())], make, PART_BYTES)
 
 
 def encoded_documents(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
