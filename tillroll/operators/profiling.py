@@ -28,10 +28,14 @@ def raw_row_count(raw: DataFrame) -> DataFrame:
 
 
 def raw_coverage(raw: DataFrame) -> DataFrame:
-    """Time range and exact distinct customers, invoices and countries (exact strings)."""
-    return raw.agg(
-        F.min("invoicedate").alias("earliest_date"),
-        F.max("invoicedate").alias("latest_date"),
+    """Time range and exact distinct customers, invoices and countries (exact strings).
+
+    Several distinct counts copy their input once for each: lines are grouped by invoice first.
+    """
+    invoices = raw.groupBy("customer_id", "invoice", "country").agg(F.min("invoicedate").alias("first"), F.max("invoicedate").alias("last"))
+    return invoices.agg(
+        F.min("first").alias("earliest_date"),
+        F.max("last").alias("latest_date"),
         F.count_distinct("customer_id").alias("unique_customers"),
         F.count_distinct("invoice").alias("unique_invoices"),
         F.count_distinct("country").alias("countries"),

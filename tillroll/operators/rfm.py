@@ -98,10 +98,26 @@ def customer_aggregates(purchases: DataFrame, as_of: dt.date | str = config.AS_O
     """Per customer: country, first and last purchase, orders, units, revenue, mean line, recency, tenure.
 
     The country is the greatest string, not the most frequent. Recency is
-    counted to ``as_of`` and is negative for later purchases.
+    counted to ``as_of`` and is negative for later purchases. Lines are read once and
+    summed per invoice and country; only these sums are sorted for the greatest country.
     """
-    countries = greatest_value(purchases, ["customer_id"], "country", "primary_country")
-    return metrics_from_invoices(customer_invoice_totals(purchases), countries, date_lit(as_of))
+    invoices = purchases.groupBy("customer_id", "invoice_id", "country").agg(
+        F.min("invoice_date").alias("first_date"),
+        F.max("invoice_date").alias("last_date"),
+        F.count(F.lit(1)).alias("lines"),
+        F.sum("quantity").alias("units"),
+        F.sum("line_revenue").alias("revenue"),
+    )
+    totals = invoices.groupBy("customer_id").agg(
+        F.max("country").alias("primary_country"),
+        F.min("first_date").alias("first_date"),
+        F.max("last_date").alias("last_date"),
+        F.count_distinct("invoice_id").alias("orders"),
+        F.sum("units").alias("units"),
+        F.sum("revenue").alias("revenue"),
+        F.sum("lines").alias("lines"),
+    )
+    return _derived_metrics(totals, date_lit(as_of)).select(*CUSTOMER_AGGREGATE_COLUMNS)
 
 
 def rfm_scores(

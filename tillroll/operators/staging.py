@@ -110,11 +110,17 @@ def stg_purchases(stg: DataFrame) -> DataFrame:
 
 
 def purchase_summary(purchases: DataFrame) -> DataFrame:
-    """One row: distinct customers and invoices, gross revenue, first and last purchase date."""
-    return purchases.agg(
+    """One row: distinct customers and invoices, gross revenue, first and last purchase date.
+
+    Lines are summed per invoice first: two distinct counts copy their input once for each.
+    """
+    invoices = purchases.groupBy("customer_id", "invoice_id").agg(
+        F.sum("line_revenue").alias("revenue"), F.min("invoice_date").alias("first"), F.max("invoice_date").alias("last")
+    )
+    return invoices.agg(
         F.count_distinct("customer_id").alias("analysable_customers"),
         F.count_distinct("invoice_id").alias("purchase_invoices"),
-        F.sum("line_revenue").cast("decimal(28,2)").alias("total_revenue"),
-        F.min("invoice_date").alias("first_purchase"),
-        F.max("invoice_date").alias("last_purchase"),
+        F.sum("revenue").cast("decimal(28,2)").alias("total_revenue"),
+        F.min("first").alias("first_purchase"),
+        F.max("last").alias("last_purchase"),
     )
