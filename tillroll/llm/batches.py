@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -30,3 +31,14 @@ def with_columns(df: DataFrame, added: list[T.StructField], make: Callable[[pa.R
             yield pa.RecordBatch.from_arrays([batch.column(f.name) for f in keep] + make(batch), out)
 
     return df.mapInArrow(run, T.StructType(keep + added))
+
+
+def set_aside(df: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+    """``df`` under column names that no operator makes itself, and the new name of each column."""
+    names = {c: f"own_{i}" for i, c in enumerate(df.columns)}
+    return df.toDF(*names.values()), names
+
+
+def given_back(df: DataFrame, names: dict[str, str]) -> DataFrame:
+    """The columns that were set aside, as they were called."""
+    return df.select(*[F.col(own).alias(name) for name, own in names.items()])

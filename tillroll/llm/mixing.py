@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillroll.llm.batches import given_back, set_aside
 from tillroll.sources.tables import read_table
 from tillroll.storage import reliable_checkpoint
 
@@ -91,11 +92,11 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int =
 
 def repeat_to_targets(docs: DataFrame) -> DataFrame:
     """The mixed rows with their own columns, each as often as the mix takes it."""
-    columns = docs.columns
-    row = F.xxhash64("doc_id", "text")
+    own, names = set_aside(docs)
+    row = F.xxhash64(names["doc_id"], names["text"])
     copies = mix_sources(docs).filter("copies > 0").select(F.col("hash").alias("mixed_hash"), F.col("source").alias("mixed_source"), "copies").distinct()
-    mixed = docs.join(copies.hint("shuffle_hash"), (row == F.col("mixed_hash")) & F.col("source").eqNullSafe(F.col("mixed_source")))
-    return mixed.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*columns)
+    mixed = own.join(copies.hint("shuffle_hash"), (row == F.col("mixed_hash")) & F.col(names["source"]).eqNullSafe(F.col("mixed_source")))
+    return given_back(mixed.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))), names)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillroll.llm.batches import with_columns
+from tillroll.llm.batches import given_back, set_aside, with_columns
 from tillroll.llm.words import Block, blocks, covered, in_document, repeated, stretch_hashes
 from tillroll.sources.tables import read_table
 from tillroll.storage import reliable_checkpoint
@@ -139,9 +139,10 @@ def document_quality(docs: DataFrame) -> DataFrame:
 
 def keep_good(docs: DataFrame) -> DataFrame:
     """The documents that the rules keep, with their own columns."""
-    columns = docs.columns
+    own, names = set_aside(docs)
     plain = measure(docs.select("lang", "source", "text")).drop("text")
-    return judge(measure(docs), fences(plain)).filter("kept").select(*columns)
+    measured = measure(own, names["text"]).withColumns({c: F.col(names[c]) for c in ("lang", "source")})
+    return given_back(judge(measured, fences(plain)).filter("kept"), names)
 
 
 def documents_quality(spark: SparkSession, data_dir: str) -> DataFrame:
