@@ -79,15 +79,17 @@ def view_root(spark: SparkSession, name: str, source: str) -> str:
 def feed_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The feed as a streaming DataFrame with an explicit schema.
 
-    ``source`` is a folder of Parquet files, or one local Parquet file (then
-    its folder is watched for that file name only).
+    ``source`` is a folder of Parquet files, or one Parquet file (then its folder
+    is watched for that file name only).
     """
     reader = spark.readStream.schema(LINE_EVENT_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isfile(source):
-        reader = reader.option("pathGlobFilter", os.path.basename(source))
-        source = os.path.dirname(os.path.abspath(source))
+    # Asked of the file system that holds it, which need not be this machine's.
+    path = spark._jvm.org.apache.hadoop.fs.Path(source)
+    if path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).isFile():
+        reader = reader.option("pathGlobFilter", path.getName())
+        source = path.getParent().toString()
     return reader.parquet(source)
 
 
