@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import corpus_pipeline
 from tests.llm.texts import SCHEMA, documents, with_clashing_columns
 from tillroll.llm.sentencepiece_fst import decode, default_model_path, load_model
@@ -29,3 +31,15 @@ def test_all_stages(spark, tmp_path):
 def test_no_documents(spark, tmp_path):
     spark.createDataFrame([], SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_lines_that_are_similar_to_a_later_line_of_a_key(spark, tmp_path):
+    """The first line of a key is like none of the others here, which come in similar pairs (made-up words)."""
+    rnd = random.Random(18)
+    lines = []
+    for _ in range(30):
+        words = ["a" + "".join(rnd.choice("bcdefghijklm") for _ in range(9)) + "z" for _ in range(8)]
+        lines += [" ".join(words), " ".join(w[:5] + "q" + w[6:] for w in words)]
+    docs = spark.createDataFrame([(i, t, "en", "web", len(t)) for i, t in enumerate(lines)], SCHEMA)
+    kept = {r.doc_id for r in corpus_pipeline.lines(spark, docs, str(tmp_path)).filter("text <> ''").collect()}
+    assert kept == set(range(0, 60, 2))
