@@ -9,7 +9,7 @@ from decimal import Decimal
 import pytest
 
 from tillroll.schemas import LINE_EVENT_SCHEMA
-from tillroll.streaming.cancellations import CancellationMatcher
+from tillroll.streaming.cancellations import REMEMBERED, CancellationMatcher, match
 
 MAY = dt.datetime(2010, 5, 1, 12, 0)
 day = lambda n: MAY + dt.timedelta(days=n)
@@ -92,3 +92,12 @@ def test_empty_feed(spark, tmp_path):
     matcher = CancellationMatcher(spark, str(tmp_path / "feed"), [], str(tmp_path / "state"))
     matcher.run()
     assert matcher.results().collect() == []
+
+
+def test_cancellations_are_not_held_against_every_purchase(spark, capsys):
+    """A large account's pairs would grow with the square of its lines."""
+    lines = spark.createDataFrame([], REMEMBERED)
+    capsys.readouterr()
+    match(lines, lines).explain()
+    plan = capsys.readouterr().out
+    assert "Window" in plan and "Join" not in plan

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll import config
@@ -43,12 +43,14 @@ def relevant_lines(events: DataFrame, codes: list[str]) -> DataFrame:
 
 def match(cancellations: DataFrame, purchases: DataFrame) -> DataFrame:
     """Each cancellation with the latest purchase of the same product by the same customer up to 90 days before it."""
-    bought = purchases.select(
-        F.col("customer_id").alias("buyer"), F.col("stockcode").alias("code"), F.struct(F.col("invoicedate").alias("ts"), "event_id", "quantity").alias("purchase")
-    )
-    when = F.col("purchase.ts")
-    fits = (F.col("customer_id") == F.col("buyer")) & (F.col("stockcode") == F.col("code")) & when.between(F.col("invoicedate") - _days(DAYS_BACK), F.col("invoicedate"))
-    latest = cancellations.join(bought, fits, "left").groupBy("event_id", "customer_id", "stockcode", "invoicedate", "quantity").agg(F.max("purchase").alias("m"))
+    # Both in order of time: the latest purchase so far is the only one that counts. So a large account's
+    # cancellations aren't each held against all its purchases.
+    columns = ["event_id", "customer_id", "stockcode", "invoicedate", "quantity"]
+    bought = purchases.select(*columns, F.struct(F.col("invoicedate").alias("ts"), "event_id", "quantity").alias("purchase"))
+    # The range up to a time includes all lines of that time.
+    so_far = Window.partitionBy("customer_id", "stockcode").orderBy("invoicedate").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    lines = cancellations.select(*columns).unionByName(bought, allowMissingColumns=True).withColumn("last", F.max("purchase").over(so_far))
+    latest = lines.filter("purchase IS NULL").withColumn("m", F.when(F.col("last.ts") >= F.col("invoicedate") - _days(DAYS_BACK), F.col("last")))
     return latest.select(
         "event_id",
         "customer_id",
