@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.calendar import month_start
+from tillroll.operators.partitions import dealt
 
 
 def baskets(purchases: DataFrame) -> DataFrame:
@@ -26,7 +27,7 @@ def baskets(purchases: DataFrame) -> DataFrame:
     that partitioning, and all readers of one plan share the shuffle.
     """
     lines = purchases.filter(F.col("invoice_id").isNotNull() & F.col("stock_code").isNotNull())
-    return lines.select("invoice_id", "stock_code").repartition("invoice_id").distinct()
+    return dealt(lines.select("invoice_id", "stock_code"), "invoice_id").distinct()
 
 
 def item_support(basket_items: DataFrame) -> DataFrame:
