@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.baskets import association_rules, basket_pair_counts
 from tillroll.operators.partitions import dealt
+from tillroll.operators.quality import duplicate_line_report
+from tillroll.schemas import RAW_COLUMNS
 
 MANY = 9_500_000  # needs ten parts; the session's usual number is eight
 
@@ -26,6 +28,11 @@ def test_more_rows_get_more_parts(spark):
     assert ", 8)" in _plan(dealt(rows, "id"))
 
 
+def test_copies_are_counted_in_enough_parts(spark):
+    raw = spark.range(MANY).select(*[F.col("id").cast("string").alias(c) for c in RAW_COLUMNS])
+    assert ", 10)" in _plan(duplicate_line_report(raw))
+
+
 def test_baskets_are_dealt_to_enough_parts(spark):
     lines = spark.range(MANY).select(F.col("id").cast("string").alias("invoice_id"), F.lit("mug").alias("stock_code"))
     assert ", 10)" in _plan(basket_pair_counts(lines))

@@ -7,16 +7,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.operators.partitions import dealt
 from tillroll.schemas import RAW_COLUMNS
 
 
 def duplicate_line_report(raw: DataFrame) -> DataFrame:
     """Whole-row copies: each distinct row value seen at least twice, with its count.
 
-    Grouping treats NULL as equal to NULL, as the definition of a copy needs.
+    Grouping treats NULL as equal to NULL, as the definition of a copy needs. Hardly any
+    line has a copy, so a task's memory follows the lines dealt to it.
     """
     return (
-        raw.groupBy(*RAW_COLUMNS)
+        dealt(raw, *RAW_COLUMNS)
+        .groupBy(*RAW_COLUMNS)
         .agg(F.count(F.lit(1)).alias("copies"))
         .filter(F.col("copies") >= 2)
     )
