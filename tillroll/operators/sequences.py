@@ -34,8 +34,9 @@ def purchase_sequences(purchases: DataFrame, share: float = 0.02, fewest: int =
     bought = days.groupBy("customer_id", "stock_code").agg(F.sort_array(F.collect_list("invoice_date")).alias("days"))
     first = bought.select(F.array("stock_code").alias("codes"), "customer_id", F.col("days")[0].alias("until"))
     frequent = _frequent(first, least)
-    follows = written_table(first.join(frequent.select("codes"), "codes"))
-    bought = written_table(bought.join(frequent.select(F.col("codes")[0].alias("stock_code")), "stock_code"))
+    # Of these joins, only the frequent sequences may be sent to all tasks, not what the customers bought.
+    follows = written_table(first.join(frequent.select("codes"), "codes", "left_semi"))
+    bought = written_table(bought.join(frequent.select(F.col("codes")[0].alias("stock_code")), "stock_code", "left_semi"))
     found = frequent.filter("false")
     while not frequent.isEmpty():
         steps = follows
@@ -43,12 +44,13 @@ def purchase_sequences(purchases: DataFrame, share: float = 0.02, fewest: int =
             rest = F.slice("codes", 2, F.size("codes") - 1)
             start, end = F.slice("codes", 1, F.size("codes") - 1), F.element_at("codes", -1)
             tried = frequent.select("codes", rest.alias("shared")).join(frequent.select(start.alias("shared"), end.alias("stock_code")), "shared")
-            steps = follows.join(tried.select("codes", "stock_code"), "codes")
+            steps = follows.hint("merge").join(tried.select("codes", "stock_code"), "codes")
         keys = ["customer_id"] + (["stock_code"] if "stock_code" in steps.columns else [])
-        later = steps.join(bought, keys).withColumn("until", F.get(F.filter("days", lambda d: d > F.col("until")), F.lit(0))).filter("until IS NOT NULL")
+        # Both sides grow with the customers, so neither is sent to all tasks.
+        later = steps.join(bought.hint("merge"), keys).withColumn("until", F.get(F.filter("days", lambda d: d > F.col("until")), F.lit(0))).filter("until IS NOT NULL")
         longer = written_table(later.select(F.concat("codes", F.array("stock_code")).alias("codes"), "customer_id", "until"))
         frequent = _frequent(longer, least)
-        follows = written_table(longer.join(frequent.select("codes"), "codes"))
+        follows = written_table(longer.join(frequent.select("codes"), "codes", "left_semi"))
         found = found.unionByName(frequent)
     return found.select(F.array_join("codes", " > ").alias("sequence"), F.size("codes").alias("length"), "customers")
 
