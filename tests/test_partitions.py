@@ -12,7 +12,7 @@ from tillroll.operators.partitions import dealt
 from tillroll.operators.quality import duplicate_line_report
 from tillroll.schemas import RAW_COLUMNS
 
-MANY = 9_500_000  # needs ten parts; the session's usual number is eight
+MANY = 9_500_000  # needs ten parts, baskets 38; the session's usual number is eight
 
 
 def _plan(df):
@@ -35,5 +35,5 @@ def test_copies_are_counted_in_enough_parts(spark):
 
 def test_baskets_are_dealt_to_enough_parts(spark):
     lines = spark.range(MANY).select(F.col("id").cast("string").alias("invoice_id"), F.lit("mug").alias("stock_code"))
-    assert ", 10)" in _plan(basket_pair_counts(lines))
-    assert ", 10)" in _plan(association_rules(lines))
+    assert ", 38)" in _plan(basket_pair_counts(lines))
+    assert ", 38)" in _plan(association_rules(lines))

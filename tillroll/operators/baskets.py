@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from tillroll.functions.calendar import month_start
 from tillroll.operators.partitions import dealt
 
+ROWS_PER_TASK = 250_000  # a task also holds the counts of all pairs in its baskets, many times as many
+
 
 def baskets(purchases: DataFrame) -> DataFrame:
     """Distinct (invoice_id, stock_code) of purchase lines with an invoice.
@@ -27,7 +29,7 @@ def baskets(purchases: DataFrame) -> DataFrame:
     that partitioning, and all readers of one plan share the shuffle.
     """
     lines = purchases.filter(F.col("invoice_id").isNotNull() & F.col("stock_code").isNotNull())
-    return dealt(lines.select("invoice_id", "stock_code"), "invoice_id").distinct()
+    return dealt(lines.select("invoice_id", "stock_code"), "invoice_id", rows_per_task=ROWS_PER_TASK).distinct()
 
 
 def item_support(basket_items: DataFrame) -> DataFrame:
