@@ -82,3 +82,11 @@ def test_baskets_are_shuffled_by_invoice_only_once(spark, data_root):
     # Deduplication and the pair join need no shuffle beside the one that all readers share.
     assert "REPARTITION_BY_COL" in plan
     assert not re.search(r"hashpartitioning\(invoice_id#\d+.*ENSURE_REQUIREMENTS", plan)
+
+
+def test_recommendations_are_summed_and_ranked_where_the_history_is(spark, data_root):
+    df = jobs.next_basket_recommendation(spark, os.path.join(data_root, "sf0.001"))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    # What follows from a customer's history is many times as large, and isn't shuffled.
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert "REPARTITION_BY_COL" in plan

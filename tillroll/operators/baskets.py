@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.calendar import month_start
 from tillroll.operators.partitions import dealt
+from tillroll.storage import written_table
 
 ROWS_PER_TASK = 250_000  # a task also holds the counts of all pairs in its baskets, many times as many
+HISTORY_PER_TASK = 100_000  # products bought by customers; each leads to dozens of others
 
 
 def baskets(purchases: DataFrame) -> DataFrame:
@@ -145,19 +147,26 @@ def next_basket_recommendation(
     the number of baskets.
     """
     items = baskets(purchases)
-    support = item_support(items)
     n_baskets = items.agg(F.count_distinct("invoice_id").alias("n"))
-    popularity = support.crossJoin(F.broadcast(n_baskets)).select(  # one row: the basket count
-        "stock_code", (F.col("baskets") / F.col("n")).alias("pop")
+    products = written_table(
+        item_support(items)
+        .crossJoin(F.broadcast(n_baskets))  # one row: the basket count
+        # One row per product, numbered from 1 in the order of the codes.
+        .select("stock_code", "baskets", (F.col("baskets") / F.col("n")).alias("pop"), F.row_number().over(Window.orderBy("stock_code")).alias("no"))
     )
+    top = products.orderBy(F.desc("pop"), F.asc("no")).limit(k)
     pairs = pair_counts(items, min_invoices)
     rules = (
         pairs.select(F.col("code_a").alias("h"), F.col("code_b").alias("c"), "invoices")
         .unionByName(pairs.select(F.col("code_b").alias("h"), F.col("code_a").alias("c"), "invoices"))
-        .join(support.select(F.col("stock_code").alias("h"), "baskets"), "h")
-        .select("h", "c", (F.col("invoices") / F.col("baskets")).alias("confidence"))
+        .join(products.select(F.col("stock_code").alias("h"), F.col("no").alias("bought"), "baskets"), "h")
+        .withColumn("confidence", F.col("invoices") / F.col("baskets"))
         .filter(F.col("confidence") >= min_confidence)
+        .join(products.select(F.col("stock_code").alias("c"), "no"), "c")
+        .select("bought", "no", "confidence")
     )
+    # The most popular products follow from product 0, which is in every customer's history.
+    rules = written_table(rules.unionByName(top.select(F.lit(0).alias("bought"), "no", F.lit(0.0).alias("confidence"))))
     lines = purchases.filter(F.col("invoice_id").isNotNull())
     per_item = (
         lines.groupBy("customer_id", "stock_code", "invoice_id")
@@ -166,25 +175,19 @@ def next_basket_recommendation(
         .agg(F.count(F.lit(1)).alias("item_invoices"))
     )
     per_customer = lines.groupBy("customer_id").agg(F.count_distinct("invoice_id").alias("customer_invoices"))
-    history = per_item.join(per_customer, "customer_id").select(
-        "customer_id",
-        F.col("stock_code").alias("h"),
-        (F.col("item_invoices") / F.col("customer_invoices")).alias("weight"),
-    )
-    affinity = history.join(rules, "h").select(
-        "customer_id", F.col("c").alias("stock_code"), (F.col("weight") * F.col("confidence")).alias("a")
-    )
-    # The k most popular codes: a list of k values, attached to every customer.
-    top = [r.stock_code for r in popularity.orderBy(F.desc("pop"), F.asc("stock_code")).limit(k).collect()]
-    popular = per_customer.select(
-        "customer_id",
-        F.explode(F.array(*[F.lit(code) for code in top]) if top else F.array().cast("array<string>")).alias("stock_code"),
-        F.lit(0.0).alias("a"),
-    )
-    candidates = affinity.unionByName(popular).groupBy("customer_id", "stock_code").agg(F.sum("a").alias("affinity"))
-    scores = candidates.join(popularity, "stock_code").select(
-        "customer_id", "stock_code", (F.col("pop") * (F.lit(1.0) + F.lit(affinity_weight) * F.col("affinity"))).alias("score")
+    history = (
+        per_item.join(per_customer, "customer_id")
+        .join(products, "stock_code")
+        .select("customer_id", F.col("no").alias("bought"), (F.col("item_invoices") / F.col("customer_invoices")).alias("weight"))
+        .unionByName(per_customer.select("customer_id", F.lit(0).alias("bought"), F.lit(0.0).alias("weight")))
     )
+    # A customer's history leads to many times as many products. They are summed and ranked where the history is.
+    history = dealt(written_table(history), "customer_id", rows_per_task=HISTORY_PER_TASK)
+    candidates = history.join(rules, "bought").groupBy("customer_id", "no").agg(F.sum(F.col("weight") * F.col("confidence")).alias("affinity"))
+    score = F.col("pop") * (F.lit(1.0) + F.lit(affinity_weight) * F.col("affinity"))
+    # The k most popular products reach their popularity at least, so whatever is below all of these isn't among the best k.
+    least = top.agg(F.min("pop")).first()[0]
+    scores = candidates.join(products.select("no", "stock_code", "pop"), "no").withColumn("score", score).filter(F.col("score") >= F.lit(least))
     w = Window.partitionBy("customer_id").orderBy(F.col("score").desc(), F.col("stock_code").asc())
     return (
         scores.withColumn("rec_rank", F.row_number().over(w).cast("int"))
