@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.calendar import date_lit
 from tillroll.functions.exact import pct
+from tillroll.operators.partitions import dealt
 
 SCORES = ("r", "f", "m")
 
@@ -54,10 +55,12 @@ def sales_with_segment_at_sale(fact: DataFrame, periods: DataFrame, dates: Seque
     A line's segment comes from the latest snapshot before its day, so that no purchase of that
     day or later has a part in it. It is NULL for undated lines and on first purchases.
     """
-    sold = fact.withColumn("sold_in", latest_before(F.col("date_key"), dates))
-    held = periods.select(F.col("customer_id").alias("holder"), "snapshot_date", F.col("segment_label").alias("segment_at_sale"), "segment_now")
-    same = (F.col("customer_id") == F.col("holder")) & F.col("sold_in").eqNullSafe(F.col("snapshot_date"))
-    return sold.join(held, same, "left").select(
+    before_all = F.lit("0001-01-01").cast("date")  # as a key, for the time before the first snapshot
+    sold = fact.withColumn("sold_in", latest_before(F.col("date_key"), dates)).withColumn("period", F.coalesce("sold_in", before_all))
+    held = periods.select(F.col("customer_id").alias("holder"), F.coalesce("snapshot_date", before_all).alias("held_in"), F.col("segment_label").alias("segment_at_sale"), "segment_now")
+    same = (F.col("customer_id") == F.col("holder")) & (F.col("period") == F.col("held_in"))
+    # The join may sort the lines of a task, so each gets a bounded number.
+    return dealt(sold, "customer_id", "period").join(held, same, "left").select(
         "invoice_id",
         "customer_id",
         "stock_code",
